@@ -1,23 +1,35 @@
-"""Great-circle geometry as Spark Column expressions.
+"""Great-circle geometry for Spark: Column expressions and Arrow-batched UDFs.
 
 Points are ``STRUCT<lon DOUBLE, lat DOUBLE>`` in degrees, lines are arrays of
-points. Lengths use the haversine formula on a sphere of radius 6,371,010 m.
-
-Projecting a point onto a line is exact on the sphere: each edge is a minor arc
-of a great circle; the closest point of an arc is the point's projection onto
-the arc's plane when that projection falls inside the arc, else the nearer end.
-Per line, :func:`line_edges` precomputes unit vectors, plane normals and
-cumulative lengths once; :func:`locate_on_line` then scans the edges of one line
-for each point with higher-order functions, inside the JVM, without a shuffle or
-any Python round trip.
+points. Lengths use the haversine formula on a sphere of radius 6,371,010 m and
+stay JVM-side Column expressions.
+
+Projecting a point onto a line (``locate_on_line``) and cutting a line between
+two fractions (``cut_line``) need a scan over the line's edges per row. As
+higher-order functions those scans run interpreted, one row at a time, so they
+are pandas UDFs instead: Arrow ships a batch of rows with their lines and
+:mod:`headway.functions.sphere` solves the whole batch with numpy.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from headway.functions import sphere
+
+# The UDFs below travel to executors with their code (and the numpy kernels of
+# ``sphere``), so Python workers need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sphere)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EARTH_RADIUS_M = 6371010.0
 _EPS = 1e-12
@@ -53,24 +65,6 @@ def distance_m(p: Column, q: Column) -> Column:
     return haversine_m(p["lon"], p["lat"], q["lon"], q["lat"])
 
 
-def _unit(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
-    la = lat * _D2R
-    lo = lon * _D2R
-    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
-
-
-def _cross(a, b):
-    return (a[1] * b[2] - a[2] * b[1], a[2] * b[0] - a[0] * b[2], a[0] * b[1] - a[1] * b[0])
-
-
-def _dot(a, b) -> Column:
-    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
-
-
-def _norm(a) -> Column:
-    return F.sqrt(_dot(a, a))
-
-
 def line_length_m(points: Column | str) -> Column:
     """Sum of great-circle distances between consecutive points (0 for fewer than two)."""
     pts = _col(points)
@@ -82,201 +76,66 @@ def line_length_m(points: Column | str) -> Column:
     return F.when(n >= 2, F.aggregate(legs, F.lit(0.0), lambda acc, x: acc + x)).otherwise(F.lit(0.0))
 
 
-def _extend(arr: Column, fields: list[str], new: dict) -> tuple[Column, list[str]]:
-    """Map each struct of ``arr`` to itself plus new fields computed from it.
+def wkt_point(p: Column, digits: int = 6) -> Column:
+    """``POINT(lon lat)`` text with a fixed number of decimals, usable as a match key."""
+    fmt = f"%.{digits}f"
+    return F.concat(
+        F.lit("POINT("), F.format_string(fmt, p["lon"]), F.lit(" "), F.format_string(fmt, p["lat"]), F.lit(")")
+    )
 
-    Staging a computation as several such passes binds each intermediate value
-    once, instead of repeating its expression at every use.
-    """
-    def fn(e):
-        kept = [e[f].alias(f) for f in fields]
-        added = [make(e).alias(name) for name, make in new.items()]
-        return F.struct(*kept, *added)
 
-    return F.transform(arr, fn), fields + list(new)
+def grid_cell(lat: Column | str, lon: Column | str, cell_deg_lat: float, cell_deg_lon: float) -> tuple[Column, Column]:
+    """Integer grid cell of a position for distance-join blocking."""
+    return (
+        F.floor(_col(lat) / F.lit(cell_deg_lat)).cast("bigint"),
+        F.floor(_col(lon) / F.lit(cell_deg_lon)).cast("bigint"),
+    )
 
 
-def _vec(e, prefix: str):
-    return (e[prefix + "x"], e[prefix + "y"], e[prefix + "z"])
+def line_lons(points: Column | str) -> Column:
+    """Longitudes of a line's vertices as ``ARRAY<DOUBLE>``."""
+    return F.transform(_col(points), lambda p: p["lon"])
 
 
-EDGE_FIELDS = [
-    "i", "ax", "ay", "az", "bx", "by", "bz", "nx", "ny", "nz", "ux", "uy", "uz", "wx", "wy", "wz",
-    "flat", "ang", "len_m", "cum_m",
-]
+def line_lats(points: Column | str) -> Column:
+    """Latitudes of a line's vertices as ``ARRAY<DOUBLE>``."""
+    return F.transform(_col(points), lambda p: p["lat"])
 
 
-def line_edges(points: Column | str, cum_m: Column | str) -> Column:
-    """Per edge of a line: end unit vectors, normalised plane normal, the two vectors
-    bounding the arc (``n x a`` and ``b x n``), arc angle, length and start offset.
+@pandas_udf(DoubleType())
+def _locate_udf(lon: pd.Series, lat: pd.Series, lons: pd.Series, lats: pd.Series) -> pd.Series:
+    return pd.Series(sphere.locate_fractions(lon.to_numpy(dtype=float, na_value=np.nan),
+                                             lat.to_numpy(dtype=float, na_value=np.nan), lons, lats))
 
-    ``cum_m[i]`` is the distance along the line to vertex ``i``.
-    """
-    pts = _col(points)
-    cum = _col(cum_m)
-    n = F.size(pts)
-    base = F.transform(
-        F.sequence(F.lit(0), n - 2),
-        lambda i: F.struct(
-            i.alias("i"),
-            pts[i]["lon"].alias("alon"), pts[i]["lat"].alias("alat"),
-            pts[i + 1]["lon"].alias("blon"), pts[i + 1]["lat"].alias("blat"),
-            cum[i].alias("cum_m"), (cum[i + 1] - cum[i]).alias("len_m"),
-        ),
-    )
-    fields = ["i", "cum_m", "len_m"]
-    arr = F.transform(base, lambda e: F.struct(
-        *[e[f].alias(f) for f in fields],
-        *[c.alias(nm) for c, nm in zip(_unit(e["alon"], e["alat"]), ("ax", "ay", "az"))],
-        *[c.alias(nm) for c, nm in zip(_unit(e["blon"], e["blat"]), ("bx", "by", "bz"))],
-    ))
-    fields = fields + ["ax", "ay", "az", "bx", "by", "bz"]
-    arr, fields = _extend(arr, fields, {
-        "rx": lambda e: _cross(_vec(e, "a"), _vec(e, "b"))[0],
-        "ry": lambda e: _cross(_vec(e, "a"), _vec(e, "b"))[1],
-        "rz": lambda e: _cross(_vec(e, "a"), _vec(e, "b"))[2],
-        "ab": lambda e: _dot(_vec(e, "a"), _vec(e, "b")),
-    })
-    arr, fields = _extend(arr, fields, {"nn": lambda e: _norm(_vec(e, "r"))})
-
-    def safe(e):
-        return F.when(e["nn"] > _EPS, e["nn"]).otherwise(F.lit(1.0))
-
-    arr, fields = _extend(arr, fields, {
-        "nx": lambda e: e["rx"] / safe(e),
-        "ny": lambda e: e["ry"] / safe(e),
-        "nz": lambda e: e["rz"] / safe(e),
-        "flat": lambda e: e["nn"] <= _EPS,
-        "ang": lambda e: F.atan2(e["nn"], e["ab"]),
-    })
-    arr, fields = _extend(arr, fields, {
-        "ux": lambda e: _cross(_vec(e, "n"), _vec(e, "a"))[0],
-        "uy": lambda e: _cross(_vec(e, "n"), _vec(e, "a"))[1],
-        "uz": lambda e: _cross(_vec(e, "n"), _vec(e, "a"))[2],
-        "wx": lambda e: _cross(_vec(e, "b"), _vec(e, "n"))[0],
-        "wy": lambda e: _cross(_vec(e, "b"), _vec(e, "n"))[1],
-        "wz": lambda e: _cross(_vec(e, "b"), _vec(e, "n"))[2],
-    })
-    final = F.transform(arr, lambda e: F.struct(*[e[f].alias(f) for f in EDGE_FIELDS]))
-    return F.when(n >= 2, final)
-
-
-def unit_vector(lon: Column | str, lat: Column | str) -> Column:
-    """Unit vector ``STRUCT<x,y,z>`` of a lon/lat position, for :func:`locate_on_line`."""
-    x, y, z = _unit(_col(lon), _col(lat))
-    return F.struct(x.alias("x"), y.alias("y"), z.alias("z"))
-
-
-def locate_on_line(pv: Column | str, edges: Column | str, total_m: Column | str) -> Column:
-    """Fraction 0..1 along a line of the point closest to the point with unit vector ``pv``.
-
-    ``pv`` is a column made by :func:`unit_vector` (add it with ``withColumn``
-    first so its trigonometry is evaluated once per row). NULL when the line has
-    no edges or zero length, or the point is NULL. Among equally close edges the
-    first one wins.
-    """
-    e_all = _col(edges)
-    total = _col(total_m)
-    v = _col(pv)
-    p = (v["x"], v["y"], v["z"])
-    arr, fields = _extend(e_all, list(EDGE_FIELDS), {"pn": lambda e: _dot(p, _vec(e, "n"))})
-    arr, fields = _extend(arr, fields, {
-        "cx": lambda e: p[0] - e["pn"] * e["nx"],
-        "cy": lambda e: p[1] - e["pn"] * e["ny"],
-        "cz": lambda e: p[2] - e["pn"] * e["nz"],
-        "da": lambda e: F.lit(2.0) * F.asin(_clamp(_norm(tuple(p[k] - _vec(e, "a")[k] for k in range(3))) / 2, 0.0, 1.0)),
-        "db": lambda e: F.lit(2.0) * F.asin(_clamp(_norm(tuple(p[k] - _vec(e, "b")[k] for k in range(3))) / 2, 0.0, 1.0)),
-    })
-    arr, fields = _extend(arr, fields, {
-        "inside": lambda e: (
-            ~e["flat"]
-            & (_dot(_vec(e, "c"), _vec(e, "u")) >= 0)
-            & (_dot(_vec(e, "c"), _vec(e, "w")) >= 0)
-            & (_norm(_vec(e, "c")) > _EPS)
-        ),
-        "t_in": lambda e: F.when(
-            e["ang"] > _EPS, F.atan2(_norm(_cross(_vec(e, "a"), _vec(e, "c"))), _dot(_vec(e, "a"), _vec(e, "c"))) / e["ang"]
-        ).otherwise(F.lit(0.0)),
-        "near_a": lambda e: e["flat"] | (e["da"] <= e["db"]),
-    })
-    arr, fields = _extend(arr, fields, {
-        "t": lambda e: F.when(e["inside"], e["t_in"]).when(e["near_a"], F.lit(0.0)).otherwise(F.lit(1.0)),
-        "d": lambda e: F.when(e["inside"], F.asin(_clamp(F.abs(e["pn"]), 0.0, 1.0)))
-        .when(e["near_a"], e["da"]).otherwise(e["db"]),
-    })
-    ranked = F.transform(arr, lambda e: F.struct(
-        e["d"].alias("d"), e["i"].alias("i"),
-        ((e["cum_m"] + _clamp(e["t"], 0.0, 1.0) * e["len_m"]) / total).alias("f"),
-    ))
-    best = F.array_min(ranked)
-    ok = e_all.isNotNull() & (F.size(e_all) > 0) & (total > 0) & v["x"].isNotNull()
-    return F.when(ok, _clamp(best["f"], 0.0, 1.0))
-
-
-def _slerp_point(e: Column, t: Column) -> Column:
-    """Point at fraction ``t`` of the arc of edge ``e`` (great-circle interpolation)."""
-    ang = e["ang"]
-    small = ang <= _EPS
-    s = F.sin(ang)
-    wa = F.when(small, F.lit(1.0) - t).otherwise(F.sin((F.lit(1.0) - t) * ang) / s)
-    wb = F.when(small, t).otherwise(F.sin(t * ang) / s)
-    x = wa * e["ax"] + wb * e["bx"]
-    y = wa * e["ay"] + wb * e["by"]
-    z = wa * e["az"] + wb * e["bz"]
-    return F.struct(
-        (F.atan2(y, x) / _D2R).alias("lon"),
-        (F.atan2(z, F.sqrt(x * x + y * y)) / _D2R).alias("lat"),
-    )
 
+def locate_on_line(lon: Column | str, lat: Column | str, lons: Column | str, lats: Column | str) -> Column:
+    """Fraction 0..1 along a line of the point closest to (lon, lat).
 
-def point_at_fraction(edges: Column | str, total_m: Column | str, frac: Column | str) -> Column:
-    """Point at fraction ``frac`` (0..1) of a line's length."""
-    e_all = _col(edges)
-    total = _col(total_m)
-    f = _col(frac)
-    hit = F.try_element_at(
-        F.filter(e_all, lambda e: (e["len_m"] > 0) & (e["cum_m"] + e["len_m"] >= _clamp(f, 0.0, 1.0) * total)),
-        F.lit(1),
-    )
-    chosen = F.array(F.coalesce(hit, F.try_element_at(e_all, F.lit(-1))))
+    The line is given by its vertex longitudes and latitudes (see :func:`line_lons`).
+    NULL when the point is missing, the line has fewer than two vertices or zero
+    length. Among equally close edges the first one wins.
+    """
+    return _locate_udf(_col(lon).cast("double"), _col(lat).cast("double"), _col(lons), _col(lats))
 
-    def at(e):
-        d = _clamp(f, 0.0, 1.0) * total
-        t = F.when(e["len_m"] > 0, _clamp((d - e["cum_m"]) / e["len_m"], 0.0, 1.0)).otherwise(F.lit(1.0))
-        return F.transform(F.array(t), lambda tt: _slerp_point(e, tt))[0]
 
-    return F.transform(chosen, at)[0]
+POINT_TYPE = StructType([StructField("lon", DoubleType()), StructField("lat", DoubleType())])
 
 
-def cut_line(points: Column | str, cum_m: Column | str, edges: Column | str, total_m: Column | str,
-             f1: Column | str, f2: Column | str) -> Column:
-    """The part of a line from fraction ``f1`` to ``f2``: interpolated start, every
-    vertex strictly inside, interpolated end, in line order."""
-    pts = _col(points)
-    cum = _col(cum_m)
-    total = _col(total_m)
-    lo = _col(f1) * total
-    hi = _col(f2) * total
-    inner_idx = F.filter(
-        F.sequence(F.lit(0), F.size(pts) - 1), lambda k: (cum[k] > lo) & (cum[k] < hi)
-    )
-    inner = F.transform(inner_idx, lambda k: pts[k])
-    start = point_at_fraction(edges, total, f1)
-    end = point_at_fraction(edges, total, f2)
-    return F.concat(F.array(start), inner, F.array(end))
+@pandas_udf(ArrayType(POINT_TYPE))
+def _cut_udf(lons: pd.Series, lats: pd.Series, f1: pd.Series, f2: pd.Series) -> pd.Series:
+    out = []
+    for lo, la, a, b in zip(lons, lats, f1, f2):
+        ok = lo is not None and la is not None and not pd.isna(a) and not pd.isna(b)
+        flat = sphere.cut_line(lo, la, float(a), float(b)) if ok else None
+        out.append(None if flat is None else
+                   [{"lon": flat[i], "lat": flat[i + 1]} for i in range(0, len(flat), 2)])
+    return pd.Series(out, dtype=object)
 
 
-def wkt_point(p: Column, digits: int = 6) -> Column:
-    """``POINT(lon lat)`` text with a fixed number of decimals, usable as a match key."""
-    fmt = f"%.{digits}f"
-    return F.concat(
-        F.lit("POINT("), F.format_string(fmt, p["lon"]), F.lit(" "), F.format_string(fmt, p["lat"]), F.lit(")")
-    )
+def cut_line(lons: Column | str, lats: Column | str, f1: Column | str, f2: Column | str) -> Column:
+    """The part of a line from fraction ``f1`` to ``f2`` as an array of points.
 
-
-def grid_cell(lat: Column | str, lon: Column | str, cell_deg_lat: float, cell_deg_lon: float) -> tuple[Column, Column]:
-    """Integer grid cell of a position for distance-join blocking."""
-    return (
-        F.floor(_col(lat) / F.lit(cell_deg_lat)).cast("bigint"),
-        F.floor(_col(lon) / F.lit(cell_deg_lon)).cast("bigint"),
-    )
+    Interpolated start point, every vertex strictly inside, interpolated end point,
+    in line order (great-circle interpolation).
+    """
+    return _cut_udf(_col(lons), _col(lats), _col(f1).cast("double"), _col(f2).cast("double"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.functions.encoding import b64_standard, surrogate_key
-from headway.functions.geo import cut_line, line_length_m, locate_on_line, unit_vector
+from headway.functions.geo import cut_line, line_length_m, locate_on_line
 from headway.functions.timefn import (
     DEFAULT_TZ, hour_type, local_hour, local_service_date, local_to_instant, pick_label, punctuality,
 )
@@ -98,15 +98,15 @@ def match_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips:
     ).drop("_tkey", "_tdt", "_ttrip")
     ln = lines.select(
         F.col("_fkey").alias("_lkey"), F.col("_snapshot_dt").alias("_ldt"), F.col("shape_id").alias("_lshape"),
-        "edges", F.col("length_m").alias("_len"),
+        "lons", "lats",
     )
     p = p.join(
         ln, (p["_vkey"] == ln["_lkey"]) & (p["_vdt"] == ln["_ldt"]) & (p["shape_id"] == ln["_lshape"]), "left"
     )
-    return p.withColumn("_pv", unit_vector("longitude", "latitude")).select(
+    return p.select(
         "b64_url", "dt", "service_date", "trip_id", "vehicle_id", "vehicle_ts", "latitude", "longitude",
         "schedule_b64_url", "shape_id",
-        locate_on_line("_pv", "edges", "_len").alias("pct"),
+        locate_on_line("longitude", "latitude", "lons", "lats").alias("pct"),
         "valid_from",
         "trip_route_id",
     )
@@ -256,21 +256,27 @@ def observed_segments(spark: SparkSession, root: str) -> DataFrame:
     return segments_of(Inputs(spark, root).stop_times_observed()).select(*SEGMENT_COLUMNS).distinct()
 
 
+def one_version_per_segment(segments: DataFrame) -> DataFrame:
+    """One row per distinct segment, keeping the newest schedule version that observed it."""
+    keys = list(SEGMENT_COLUMNS)
+    return segments.groupBy(*keys).agg(F.max("valid_from").alias("valid_from"))
+
+
 def segment_lines(segments: DataFrame, lines: DataFrame) -> DataFrame:
     """Each forward segment with a known shape, cut from the shape between its two fractions."""
     ln = lines.select(
         F.col("b64_url").alias("_lb64"), F.col("valid_from").alias("_lvf"), F.col("shape_id").alias("_lshape"),
-        "points", "cum_m", "edges", "length_m",
+        "lons", "lats", "length_m",
     )
     fwd = segments.filter(F.col("stop_pct") < F.col("next_pct"))
     j = fwd.join(
         ln, (fwd["schedule_b64_url"] == ln["_lb64"]) & (fwd["valid_from"] == ln["_lvf"])
         & (fwd["shape_id"] == ln["_lshape"]), "inner",
-    ).filter(F.col("edges").isNotNull() & (F.col("length_m") > 0))
+    ).filter((F.col("length_m") > 0))
     cut = j.select(
         "segment_key", "segment_id", "segment_name", "schedule_b64_url", "valid_from", "shape_id",
         "stop_id", "next_stop_id",
-        cut_line("points", "cum_m", "edges", "length_m", "stop_pct", "next_pct").alias("points"),
+        cut_line("lons", "lats", "stop_pct", "next_pct").alias("points"),
     )
     return cut.withColumn("length_m", line_length_m("points"))
 
@@ -278,5 +284,5 @@ def segment_lines(segments: DataFrame, lines: DataFrame) -> DataFrame:
 def segment_geographies(spark: SparkSession, root: str) -> DataFrame:
     """Line geometry of each observed segment: its shape cut between the two stop fractions."""
     inputs = Inputs(spark, root)
-    segs = segments_of(inputs.stop_times_observed())
+    segs = one_version_per_segment(segments_of(inputs.stop_times_observed()))
     return segment_lines(segs, inputs.lines).select("segment_key", "shape_id", "points", "length_m")

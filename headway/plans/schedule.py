@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.functions.encoding import surrogate_key, timestamp_text
-from headway.functions.geo import haversine_m, line_edges, locate_on_line, unit_vector
+from headway.functions.geo import haversine_m, locate_on_line
 from headway.functions.timefn import add_seconds_ntz
 from headway.plans.calendar import service_dates
 from headway.plans.staging import (
@@ -57,7 +57,7 @@ def dim_stops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shape_lines(versions: DataFrame, gtfs_shapes: DataFrame) -> DataFrame:
-    """One line per (version, shape_id): ordered points, cumulative metres, edges.
+    """One line per (version, shape_id): ordered points, vertex coordinate arrays and length.
 
     Cumulative length is a running window sum over the points of one shape; the
     window and the ``collect_list`` share the same partitioning, so the points
@@ -81,10 +81,11 @@ def shape_lines(versions: DataFrame, gtfs_shapes: DataFrame) -> DataFrame:
         F.size("_pts").cast("int").alias("n_points"),
         F.transform("_pts", lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat"))).alias("points"),
         F.coalesce(F.try_element_at("_pts", F.lit(-1))["_cum"], F.lit(0.0)).alias("length_m"),
-        F.transform("_pts", lambda p: p["_cum"]).alias("cum_m"),
+        F.transform("_pts", lambda p: p["lon"]).alias("lons"),
+        F.transform("_pts", lambda p: p["lat"]).alias("lats"),
         "_fkey",
         "_snapshot_dt",
-    ).withColumn("edges", line_edges("points", "cum_m"))
+    )
 
 
 def dim_shapes(spark: SparkSession, root: str) -> DataFrame:
@@ -175,15 +176,15 @@ def stop_fractions(trip_stops: DataFrame, stops: DataFrame, lines: DataFrame) ->
     ).drop(stops["stop_id"])
     ln = lines.select(
         F.col("_fkey").alias("_lkey"), F.col("_snapshot_dt").alias("_ldt"), F.col("shape_id").alias("_lshape"),
-        "edges", "length_m", "n_points",
+        "lons", "lats",
     )
     with_line = located.join(
         ln, (located["_fkey"] == ln["_lkey"]) & (located["_snapshot_dt"] == ln["_ldt"])
         & (located["shape_id"] == ln["_lshape"]), "left",
     )
-    return with_line.withColumn("_pv", unit_vector("stop_lon", "stop_lat")).select(
+    return with_line.select(
         "_fkey", "_snapshot_dt", "shape_id", "stop_id",
-        locate_on_line("_pv", "edges", "length_m").alias("stop_pct"),
+        locate_on_line("stop_lon", "stop_lat", "lons", "lats").alias("stop_pct"),
     )
 
 
