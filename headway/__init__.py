@@ -14,4 +14,13 @@ Subpackages:
 * ``streaming``  - incremental Structured Streaming forms of the parse and dedup jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run on executors (pandas UDFs, stateful
+# stream functions) travel with their code, so Python workers need numpy and
+# pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

@@ -14,11 +14,9 @@ are pandas UDFs instead: Arrow ships a batch of rows with their lines and
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -26,11 +24,6 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from headway.functions import sphere
 
-# The UDFs below travel to executors with their code (and the numpy kernels of
-# ``sphere``), so Python workers need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sphere)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EARTH_RADIUS_M = 6371010.0
 _EPS = 1e-12
 _D2R = math.pi / 180.0

@@ -8,7 +8,8 @@ radius cancels out of them.
 
 :func:`locate_fractions` handles a whole Arrow batch at once: the edges of every
 row's line are laid end to end in flat numpy arrays and the closest edge per row
-is picked with one sort, so there is no Python loop over rows or edges.
+is picked with one sort; only the offsets along each line are summed line by
+line, so that a row's result never depends on the other rows of its batch.
 """
 
 from __future__ import annotations
@@ -81,11 +82,15 @@ def locate_fractions(plon: np.ndarray, plat: np.ndarray, line_lons, line_lats) -
     a = verts[a_idx]
     b = verts[a_idx + 1]
     ang = np.nan_to_num(arc_angles(a, b))
+    # Offsets along each line are summed per line, never across the batch, so a
+    # row's result does not depend on which other rows share its batch.
     first_edge = np.concatenate([[0], np.cumsum(counts - 1)[:-1]])
-    running = np.cumsum(ang)
-    before_row = np.concatenate([[0.0], running])[first_edge]
-    cum = running - ang - before_row[edge_row]
-    total = np.add.reduceat(ang, first_edge)
+    cum = np.empty_like(ang)
+    total = np.empty(len(rows))
+    for row, (start, n_edges) in enumerate(zip(first_edge, counts - 1)):
+        run = np.cumsum(ang[start:start + n_edges])
+        cum[start:start + n_edges] = run - ang[start:start + n_edges]
+        total[row] = run[-1]
 
     p = unit_vectors(plon[rows], plat[rows])[edge_row]
     r = np.cross(a, b)

@@ -32,6 +32,7 @@ from headway.plans.staging import (
     calendar_dates_view, calendar_view, stop_times_view, stops_view, trips_with_routes, vehicle_positions_view,
 )
 from headway.plans.versions import feed_versions, join_key
+from headway.session import materialize
 from headway.sources.tables import read_table
 
 DEDUP_COLUMNS = (
@@ -136,6 +137,7 @@ class Inputs:
         )
         self.stop_times = stop_times_view(read_table(spark, root, "gtfs_stop_times"))
         self.stops = stops_view(read_table(spark, root, "gtfs_stops"))
+        self._stored_arrivals: DataFrame | None = None
 
     def shape_times(self) -> DataFrame:
         return match_pings(self.pings, self.feed_map, version_dates(self.versions), self.trips, self.lines)
@@ -144,7 +146,12 @@ class Inputs:
         dated = trips_on_dates(self.service, self.versions, self.trips, dates)
         return scheduled_stop_events(dated, self.stop_times, self.stops, self.lines)
 
-    def stop_times_observed(self) -> DataFrame:
+    def stop_times_observed(self, stored: bool = False) -> DataFrame:
+        """Observed arrivals; with ``stored`` they are computed once into a table and read from there."""
+        if stored:
+            if self._stored_arrivals is None:
+                self._stored_arrivals = materialize(self.stop_times_observed(), "observed_stop_times")
+            return self._stored_arrivals
         shape_times = self.shape_times()
         dates = self.pings.select("service_date").distinct()
         return observe_stops(shape_times, self.scheduled_stops(dates), self.tz)
@@ -161,9 +168,12 @@ def _buckets(lo: F.Column, hi: F.Column, n: int) -> F.Column:
     return F.sequence(b_lo, b_hi)
 
 
-def observe_stops(shape_times: DataFrame, sched_stops: DataFrame, tz: str = DEFAULT_TZ,
-                  buckets: int = FRACTION_BUCKETS) -> DataFrame:
-    """Interpolated arrival at every scheduled stop passed between two consecutive pings."""
+def ping_intervals(shape_times: DataFrame) -> DataFrame:
+    """Consecutive located pings of each (service date, trip) as forward intervals.
+
+    Each ping with a previous one (by vehicle time) gives (prev_pct, prev_ts, pct,
+    ts); intervals that do not move forward along the shape are dropped.
+    """
     located = shape_times.filter(F.col("pct").isNotNull())
     w = Window.partitionBy("service_date", "trip_id").orderBy("vehicle_ts", "b64_url", "vehicle_id", "pct")
     lagged = located.select(
@@ -171,7 +181,21 @@ def observe_stops(shape_times: DataFrame, sched_stops: DataFrame, tz: str = DEFA
         F.lag("pct").over(w).alias("prev_pct"),
         F.lag("vehicle_ts").over(w).alias("prev_ts"),
     )
-    intervals = lagged.filter(F.col("prev_pct").isNotNull() & (F.col("prev_pct") < F.col("pct"))).select(
+    return lagged.filter(F.col("prev_pct").isNotNull() & (F.col("prev_pct") < F.col("pct"))).select(
+        "schedule_b64_url", "service_date", "trip_id", "shape_id", "vehicle_id",
+        "prev_pct", "pct", "prev_ts", "vehicle_ts",
+    )
+
+
+def match_intervals(intervals: DataFrame, sched_stops: DataFrame, tz: str = DEFAULT_TZ,
+                    buckets: int = FRACTION_BUCKETS) -> DataFrame:
+    """Interpolated arrival at every scheduled stop lying within a ping interval.
+
+    The range condition prev_pct <= stop_pct <= pct is made an equi-join by
+    exploding each interval into the fraction buckets it spans and each stop into
+    its one bucket, with the exact range as a residual.
+    """
+    iv = intervals.select(
         F.col("schedule_b64_url").alias("_ib64"), F.col("service_date").alias("_idate"),
         F.col("trip_id").alias("_itrip"), F.col("shape_id").alias("_ishape"),
         "prev_pct", "pct", "prev_ts", F.col("vehicle_ts").alias("_its"), "vehicle_id",
@@ -181,10 +205,10 @@ def observe_stops(shape_times: DataFrame, sched_stops: DataFrame, tz: str = DEFA
         "_sbucket", F.floor(F.col("stop_pct") * buckets).cast("int")
     )
     joined = stops.join(
-        intervals,
-        (stops["b64_url"] == intervals["_ib64"]) & (stops["service_date"] == intervals["_idate"])
-        & (stops["trip_id"] == intervals["_itrip"]) & (stops["_sbucket"] == intervals["_bucket"])
-        & stops["stop_pct"].between(intervals["prev_pct"], intervals["pct"]),
+        iv,
+        (stops["b64_url"] == iv["_ib64"]) & (stops["service_date"] == iv["_idate"])
+        & (stops["trip_id"] == iv["_itrip"]) & (stops["_sbucket"] == iv["_bucket"])
+        & stops["stop_pct"].between(iv["prev_pct"], iv["pct"]),
         "inner",
     )
     span = F.unix_seconds("_its") - F.unix_seconds("prev_ts")
@@ -212,6 +236,12 @@ def observe_stops(shape_times: DataFrame, sched_stops: DataFrame, tz: str = DEFA
     )
 
 
+def observe_stops(shape_times: DataFrame, sched_stops: DataFrame, tz: str = DEFAULT_TZ,
+                  buckets: int = FRACTION_BUCKETS) -> DataFrame:
+    """Interpolated arrival at every scheduled stop passed between two consecutive pings."""
+    return match_intervals(ping_intervals(shape_times), sched_stops, tz, buckets)
+
+
 OBSERVED_STOP_COLUMNS = (
     "service_date", "trip_id", "stop_id", "stop_sequence", "schedule_b64_url", "shape_id", "stop_pct",
     "scheduled_arrival", "observed_arrival", "seconds_diff", "punctuality", "hour_type", "pick_label",

@@ -7,6 +7,9 @@ mode on, so bad casts fail loudly unless a ``try_`` function is used on purpose.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -63,3 +66,32 @@ def require_checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
         )
     return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below the shared checkpoint folder.
+
+    When the session names no checkpoint folder and runs in local mode, a local
+    scratch folder becomes the session's checkpoint folder first; on a cluster
+    the folder must be configured.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job output")
+        root = tempfile.mkdtemp(prefix="headway-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder below the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a job: the
+    branches then start from stored files instead of each recomputing the
+    intermediate, and the stored copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
