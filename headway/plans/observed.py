@@ -119,13 +119,22 @@ SHAPE_TIME_COLUMNS = (
 
 
 class Inputs:
-    """The staged inputs of the observation models, read once per job."""
+    """The staged inputs of the observation models, read once per job.
+
+    The version dimension feeds most other inputs (lines, trips on dates,
+    service), so it is computed once into a stored table; it holds one row per
+    schedule version, so it stays small however large the outcome log grows.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tz: str = DEFAULT_TZ):
         self.tz = tz
         outcomes = read_table(spark, root, "parse_outcomes")
-        self.versions = feed_versions(outcomes)
+        self.versions = materialize(feed_versions(outcomes), "schedule_feed_versions")
         self.collection_dates = outcomes.select(F.col("dt").alias("service_date")).distinct()
+        # A ping's local service date is its fetch day or the day before.
+        self.candidate_dates = self.collection_dates.select(
+            F.explode(F.array("service_date", F.date_sub("service_date", 1))).alias("service_date")
+        ).distinct()
         self.trips = trips_with_routes(read_table(spark, root, "gtfs_trips"), read_table(spark, root, "gtfs_routes"))
         self.lines = shape_lines(self.versions, read_table(spark, root, "gtfs_shapes"))
         self.feed_map = realtime_to_schedule(read_table(spark, root, "feed_catalog"))
@@ -152,9 +161,7 @@ class Inputs:
             if self._stored_arrivals is None:
                 self._stored_arrivals = materialize(self.stop_times_observed(), "observed_stop_times")
             return self._stored_arrivals
-        shape_times = self.shape_times()
-        dates = self.pings.select("service_date").distinct()
-        return observe_stops(shape_times, self.scheduled_stops(dates), self.tz)
+        return observe_stops(self.shape_times(), self.scheduled_stops(self.candidate_dates), self.tz)
 
 
 def observed_shape_times(spark: SparkSession, root: str) -> DataFrame:

@@ -31,5 +31,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` below ``root``.
+
+    A table stored as a few large row groups scans in fewer tasks than the
+    cluster has cores, so all parsing before the first shuffle would run on a
+    few cores; such a scan is spread round-robin over the default parallelism.
+    A large archive scans in many splits and is read as it is.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
