@@ -93,6 +93,19 @@ def locate_fractions(plon: np.ndarray, plat: np.ndarray, line_lons, line_lats) -
         total[row] = run[-1]
 
     p = unit_vectors(plon[rows], plat[rows])[edge_row]
+    result = _closest_fraction(p, a, b, ang, cum, total, edge_row)
+    out[rows] = result
+    return out
+
+
+def _closest_fraction(p, a, b, ang, cum, total, edge_row, width: int | None = None) -> np.ndarray:
+    """Per line (rows grouped by ``edge_row``): fraction of the closest point to ``p`` over its edges.
+
+    Inputs are flat per-edge arrays; every operation is elementwise or a per-row
+    reduction, so equal inputs give equal bits whatever else is in the batch.
+    ``width`` says every row has that many edges, which allows a linear-time pick
+    of the same edge (smallest distance, first on ties).
+    """
     r = np.cross(a, b)
     rn = _norm(r)
     flat = ~(rn > _EPS)
@@ -114,14 +127,16 @@ def locate_fractions(plon: np.ndarray, plat: np.ndarray, line_lons, line_lats) -
     dist = np.where(np.isnan(dist), np.inf, dist)
     frac = (cum + np.clip(t, 0.0, 1.0) * ang) / np.where(total > 0, total, 1.0)[edge_row]
 
-    order = np.lexsort((np.arange(len(dist)), dist, edge_row))
-    keep = np.ones(len(order), dtype=bool)
-    keep[1:] = edge_row[order][1:] != edge_row[order][:-1]
-    best = order[keep]
+    if width:
+        best = np.argmin(dist.reshape(-1, width), axis=1) + np.arange(len(dist) // width) * width
+    else:
+        order = np.lexsort((np.arange(len(dist)), dist, edge_row))
+        keep = np.ones(len(order), dtype=bool)
+        keep[1:] = edge_row[order][1:] != edge_row[order][:-1]
+        best = order[keep]
     result = np.clip(frac[best], 0.0, 1.0)
     result[~(total > 0)] = np.nan
-    out[rows] = result
-    return out
+    return result
 
 
 def _slerp(a: np.ndarray, b: np.ndarray, ang: float, t: float) -> tuple[float, float]:
@@ -166,3 +181,36 @@ def cut_line(lon: np.ndarray, lat: np.ndarray, f1: float, f2: float) -> list[flo
         flat.extend((float(lon[k]), float(lat[k])))
     flat.extend(at(f2))
     return flat
+
+
+def locate_on_one_line(plon: np.ndarray, plat: np.ndarray, lon, lat, chunk: int = 2048) -> np.ndarray:
+    """Fractions along one line for many points (NaN for missing points or a degenerate line).
+
+    The line's edges are computed once and the points are processed in chunks,
+    with the same elementwise steps as :func:`locate_fractions`, so a point gets
+    bit for bit the fraction it gets there: stops and vehicle positions at the
+    same coordinates land on the same fraction.
+    """
+    plon = np.asarray(plon, dtype=float)
+    plat = np.asarray(plat, dtype=float)
+    out = np.full(len(plon), np.nan)
+    if lon is None or len(lon) < 2:
+        return out
+    verts = unit_vectors(np.asarray(lon, dtype=float), np.asarray(lat, dtype=float))
+    a1, b1 = verts[:-1], verts[1:]
+    ang1 = np.nan_to_num(arc_angles(a1, b1))
+    run = np.cumsum(ang1)
+    cum1 = run - ang1
+    total1 = run[-1]
+    m = len(ang1)
+    ok_rows = np.nonzero(~np.isnan(plon) & ~np.isnan(plat))[0]
+    for s in range(0, len(ok_rows), chunk):
+        idx = ok_rows[s:s + chunk]
+        k = len(idx)
+        edge_row = np.repeat(np.arange(k), m)
+        p = unit_vectors(plon[idx], plat[idx])[edge_row]
+        out[idx] = _closest_fraction(
+            p, np.tile(a1, (k, 1)), np.tile(b1, (k, 1)), np.tile(ang1, k), np.tile(cum1, k),
+            np.full(k, total1), edge_row, width=m,
+        )
+    return out

@@ -18,9 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from headway.functions import sphere
 from headway.functions.encoding import b64_standard, surrogate_key
 from headway.functions.geo import cut_line, line_length_m, locate_on_line
 from headway.functions.timefn import (
@@ -84,8 +89,15 @@ def first_trip_per_key(trips: DataFrame) -> DataFrame:
 
 
 def match_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips: DataFrame,
-                lines: DataFrame) -> DataFrame:
-    """Each deduplicated ping with a trip, located on its scheduled trip's shape."""
+                lines: DataFrame, grouped: bool = True, days: DataFrame | None = None) -> DataFrame:
+    """Each deduplicated ping with a trip, located on its scheduled trip's shape.
+
+    ``grouped`` locates pings per (shape version, service day) group with one copy of
+    the line per group; otherwise every ping row carries its line into a
+    row-wise UDF (the form a streaming query can use). ``days`` (a
+    ``service_date`` column) limits the days a line is shipped to; by default
+    every day of its version's validity.
+    """
     p = pings.filter(F.col("trip_id").isNotNull()).withColumn("_rtkey", join_key("b64_url"))
     p = p.join(feed_map, "_rtkey", "left").drop("_rtkey")
     vd = vdates.select(
@@ -97,20 +109,65 @@ def match_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips:
     p = p.join(
         t, (p["_vkey"] == t["_tkey"]) & (p["_vdt"] == t["_tdt"]) & (p["trip_id"] == t["_ttrip"]), "left"
     ).drop("_tkey", "_tdt", "_ttrip")
-    ln = lines.select(
-        F.col("_fkey").alias("_lkey"), F.col("_snapshot_dt").alias("_ldt"), F.col("shape_id").alias("_lshape"),
-        "lons", "lats",
-    )
-    p = p.join(
-        ln, (p["_vkey"] == ln["_lkey"]) & (p["_vdt"] == ln["_ldt"]) & (p["shape_id"] == ln["_lshape"]), "left"
-    )
-    return p.select(
-        "b64_url", "dt", "service_date", "trip_id", "vehicle_id", "vehicle_ts", "latitude", "longitude",
-        "schedule_b64_url", "shape_id",
-        locate_on_line("longitude", "latitude", "lons", "lats").alias("pct"),
-        "valid_from",
-        "trip_route_id",
+    if not grouped:
+        ln = lines.select(
+            F.col("_fkey").alias("_lkey"), F.col("_snapshot_dt").alias("_ldt"), F.col("shape_id").alias("_lshape"),
+            "lons", "lats",
+        )
+        p = p.join(
+            ln, (p["_vkey"] == ln["_lkey"]) & (p["_vdt"] == ln["_ldt"]) & (p["shape_id"] == ln["_lshape"]), "left"
+        ).withColumn("pct", locate_on_line("longitude", "latitude", "lons", "lats"))
+        return p.select(*MATCHED_COLUMNS)
+    line_days = vd.select("_vkey", "_vdt", F.col("_vdate").alias("_slot"))
+    if days is not None:
+        line_days = line_days.join(days.select(F.col("service_date").alias("_slot")).distinct(), "_slot", "left_semi")
+    return locate_by_shape_day(p, lines, line_days)
+
+
+MATCHED_COLUMNS = (
+    "b64_url", "dt", "service_date", "trip_id", "vehicle_id", "vehicle_ts", "latitude", "longitude",
+    "schedule_b64_url", "shape_id", "pct", "valid_from", "trip_route_id",
+)
+_LINE_KEYS = ("_vkey", "_vdt", "shape_id", "_slot")
+
+
+def locate_by_shape_day(pings: DataFrame, lines: DataFrame, line_days: DataFrame) -> DataFrame:
+    """Fraction along its shape of every ping, one shape line per (shape version, service day) group.
+
+    Pings are grouped by their shape's version and their service day, and each
+    group meets its line once (``cogroup``): a line is copied only to the days on
+    which it has pings, and no group holds more than one shape's pings of one
+    day, however busy a route is or however long the archive grows. Inside a
+    group the points are projected in fixed-size chunks. Pings without a known
+    shape form their own groups and get a NULL fraction.
+    """
+    p = pings.withColumn("_slot", F.col("service_date"))
+    ln = lines.select(F.col("_fkey").alias("_vkey"), F.col("_snapshot_dt").alias("_vdt"), "shape_id", "lons", "lats")
+    # ``line_days`` lists (version key, snapshot, day) with one row per day the
+    # line may be needed; fresh column identities keep the two cogroup sides apart.
+    line_slots = ln.join(line_days.distinct(), ["_vkey", "_vdt"], "inner").select(
+        *[F.col(c).alias(c) for c in (*_LINE_KEYS, "lons", "lats")]
     )
+    carried = [c for c in MATCHED_COLUMNS if c != "pct"]
+    left = p.select(*[k for k in _LINE_KEYS if k not in carried], *carried)
+    schema = StructType([left.schema[c] for c in carried] + [StructField("pct", DoubleType())])
+
+    def project(pings_tbl: pa.Table, line_tbl: pa.Table) -> pa.Table:
+        carried_tbl = pings_tbl.select(carried)
+        lon = pings_tbl.column("longitude").to_numpy(zero_copy_only=False)
+        lat = pings_tbl.column("latitude").to_numpy(zero_copy_only=False)
+        lon = np.where(pd.isna(lon), np.nan, lon).astype(float)
+        lat = np.where(pd.isna(lat), np.nan, lat).astype(float)
+        if line_tbl.num_rows == 0:
+            fracs = [np.full(len(lon), np.nan)]
+        else:
+            fracs = [sphere.locate_on_one_line(lon, lat, lo, la)
+                     for lo, la in zip(line_tbl.column("lons").to_pylist(), line_tbl.column("lats").to_pylist())]
+        parts = [carried_tbl.append_column("pct", pa.array(f, type=pa.float64(), from_pandas=True)) for f in fracs]
+        return pa.concat_tables(parts) if len(parts) > 1 else parts[0]
+
+    located = left.groupBy(*_LINE_KEYS).cogroup(line_slots.groupBy(*_LINE_KEYS)).applyInArrow(project, schema)
+    return located.select(*MATCHED_COLUMNS)
 
 
 SHAPE_TIME_COLUMNS = (
@@ -149,7 +206,8 @@ class Inputs:
         self._stored_arrivals: DataFrame | None = None
 
     def shape_times(self) -> DataFrame:
-        return match_pings(self.pings, self.feed_map, version_dates(self.versions), self.trips, self.lines)
+        return match_pings(self.pings, self.feed_map, version_dates(self.versions), self.trips, self.lines,
+                           days=self.candidate_dates)
 
     def scheduled_stops(self, dates: DataFrame) -> DataFrame:
         dated = trips_on_dates(self.service, self.versions, self.trips, dates)

@@ -88,7 +88,7 @@ def start_trip_stream(spark: SparkSession, root: str, source: str, out: str,
         .withColumn("service_date", local_service_date("vehicle_ts", inputs.tz))
     )
     located = observed.match_pings(pings, inputs.feed_map, observed.version_dates(inputs.versions),
-                                   inputs.trips, inputs.lines)
+                                   inputs.trips, inputs.lines, grouped=False)
     stops = inputs.scheduled_stops(inputs.collection_dates)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -33,6 +33,12 @@ JOBS = {
     "bucket_coverage": coverage.bucket_coverage,
     "data_completeness": coverage.data_completeness,
     "coverage_env_pivot": coverage.coverage_env_pivot,
+    "parsed_daily_stats": archive.parsed_daily_stats,
+    "parsed_table_types": archive.parsed_table_types,
+    "parsed_outcomes_summary": archive.parsed_outcomes_summary,
+    "test_vs_prod_parsed_comparison": archive.test_vs_prod_parsed_comparison,
+    "coverage_by_feed_type": coverage.coverage_by_feed_type,
+    "largest_feeds": coverage.largest_feeds,
 }
 
 

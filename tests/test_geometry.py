@@ -92,3 +92,15 @@ def test_spark_wrappers(spark):
     assert got[1] is None and got[2] is None
     cut = df.limit(1).select(geo.cut_line("lons", "lats", F.lit(0.25), F.lit(0.75)).alias("p")).first().p
     assert [round(p.lon, 6) for p in cut] == [0.0025, 0.0075]
+
+
+def test_one_line_kernel_equals_row_kernel():
+    rng = np.random.default_rng(3)
+    lon = -75 + np.cumsum(rng.normal(0, 0.01, 12))
+    lat = 40 + np.cumsum(rng.normal(0, 0.01, 12))
+    plon = lon.mean() + rng.normal(0, 0.02, 200)
+    plat = lat.mean() + rng.normal(0, 0.02, 200)
+    plon[5] = np.nan
+    grid = sphere.locate_on_one_line(plon, plat, lon, lat)
+    rows = sphere.locate_fractions(plon, plat, [lon] * 200, [lat] * 200)
+    assert np.array_equal(grid, rows, equal_nan=True)
