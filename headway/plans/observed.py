@@ -234,13 +234,15 @@ def _buckets(lo: F.Column, hi: F.Column, n: int) -> F.Column:
 
 
 def ping_intervals(shape_times: DataFrame) -> DataFrame:
-    """Consecutive located pings of each (service date, trip) as forward intervals.
+    """Consecutive located pings of each (feed, service date, trip) as forward intervals.
 
     Each ping with a previous one (by vehicle time) gives (prev_pct, prev_ts, pct,
-    ts); intervals that do not move forward along the shape are dropped.
+    ts); intervals that do not move forward along the shape are dropped. Trip ids
+    repeat across agencies, so the feed is part of the trip's identity. A trip's
+    day is bounded by its service, so no window partition grows with the archive.
     """
     located = shape_times.filter(F.col("pct").isNotNull())
-    w = Window.partitionBy("service_date", "trip_id").orderBy("vehicle_ts", "b64_url", "vehicle_id", "pct")
+    w = Window.partitionBy("b64_url", "service_date", "trip_id").orderBy("vehicle_ts", "vehicle_id", "pct")
     lagged = located.select(
         "*",
         F.lag("pct").over(w).alias("prev_pct"),

@@ -3,7 +3,7 @@
 Pings stream in, repeated reports are dropped within a three-hour watermark,
 and each ping is map-matched onto its scheduled shape (stream-static joins with
 the schedule models, which are small next to the pings). A stateful operator
-keyed by (service date, trip) keeps the last located ping of each trip and turns
+keyed by (feed, service date, trip) keeps the last located ping of each trip and turns
 every newer ping into a forward interval along the shape; each micro-batch then
 matches its intervals to the scheduled stops they pass, exactly as the batch
 job does. A trip's state expires three hours of event time after its last ping.
@@ -44,7 +44,7 @@ def advance_trip(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         state.remove()
         return
     pings = pd.concat(list(batches), ignore_index=True).sort_values(
-        ["vehicle_ts", "b64_url", "vehicle_id", "pct"], kind="mergesort")
+        ["vehicle_ts", "vehicle_id", "pct"], kind="mergesort")
     prev_pct, prev_ts = state.get if state.exists else (None, None)
     if prev_ts is not None:
         pings = pings[pings["vehicle_ts"] > pd.Timestamp(prev_ts)]
@@ -69,7 +69,7 @@ def trip_intervals(located: DataFrame) -> DataFrame:
     """Streaming forward intervals per (service date, trip) from located pings (watermarked on vehicle_ts)."""
     return (
         located.filter(F.col("pct").isNotNull())
-        .groupBy("service_date", "trip_id")
+        .groupBy("b64_url", "service_date", "trip_id")
         .applyInPandasWithState(advance_trip, INTERVAL_SCHEMA, STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )

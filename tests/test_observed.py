@@ -14,14 +14,14 @@ def test_arrivals_match_brute_force(spark, small_root):
 
     by_trip = defaultdict(list)
     for p in pings:
-        by_trip[(p.service_date, p.trip_id)].append(p)
+        by_trip[(p.b64_url, p.service_date, p.trip_id)].append(p)
     stops_by_trip = defaultdict(list)
     for s in stops:
         stops_by_trip[(s.b64_url, s.service_date, s.trip_id)].append(s)
 
     want = []
-    for (day, trip), ps in by_trip.items():
-        ps.sort(key=lambda p: (p.vehicle_ts, p.b64_url or "", p.vehicle_id or "", p.pct))
+    for (_, day, trip), ps in by_trip.items():
+        ps.sort(key=lambda p: (p.vehicle_ts, p.vehicle_id or "", p.pct))
         for prev, cur in zip(ps, ps[1:]):
             if not prev.pct < cur.pct:
                 continue
