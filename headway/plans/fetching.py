@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.encoding import b64_urlsafe
 from headway.sources.tables import read_table
 
 
@@ -43,14 +44,41 @@ def expand_fetch_plan(feed_catalog: DataFrame, feed_types: Iterable[str] | None
     query_parts = F.transform(plain, lambda kv: _pair(kv["key"], kv["value"]))
     page_part = F.when(F.col("page_key").isNotNull() & F.col("page_value").isNotNull(),
                        F.array(_pair(F.col("page_key"), F.col("page_value"))))
-    parts = F.concat(query_parts, F.coalesce(page_part, F.array().cast("array<string>")))
-    joiner = F.when(F.col("url").contains("?"), F.lit("&")).otherwise(F.lit("?"))
-    request_url = F.when(F.size(parts) == 0, F.col("url")).otherwise(
-        F.concat(F.col("url"), joiner, F.array_join(parts, "&"))
+    no_parts = F.array().cast("array<string>")
+    request_url = _with_query(F.col("url"), F.concat(query_parts, F.coalesce(page_part, no_parts)))
+    base_url = _with_query(F.col("url"), query_parts)
+    return rows.select("name", "feed_type", "url", "page_key", "page_value", request_url.alias("request_url"),
+                       base_url.alias("_base_url"))
+
+
+def _with_query(url: Column, parts: Column) -> Column:
+    joiner = F.when(url.contains("?"), F.lit("&")).otherwise(F.lit("?"))
+    return F.when(F.size(parts) == 0, url).otherwise(F.concat(url, joiner, F.array_join(parts, "&")))
+
+
+def _iso_utc(ts: Column) -> Column:
+    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+
+
+def archive_paths(plan: DataFrame, ts: Column) -> DataFrame:
+    """The raw-archive object name each planned fetch is stored under at tick ``ts`` (UTC).
+
+    ``feed_type/dt=<date>/hour=<hour>/ts=<tick>/base64url=<key>/<file key>.json``: the
+    folder key is the URL-safe base64 of the URL with its non-secret query, the
+    file key that of the full request URL, so the pages of one feed share a folder.
+    """
+    hour = F.date_trunc("hour", ts)
+    return plan.select(
+        "*",
+        F.concat(
+            F.col("feed_type"), F.lit("/dt="), F.date_format(ts, "yyyy-MM-dd"),
+            F.lit("/hour="), _iso_utc(hour), F.lit("/ts="), _iso_utc(ts),
+            F.lit("/base64url="), b64_urlsafe(F.col("_base_url")),
+            F.lit("/"), b64_urlsafe(F.col("request_url")), F.lit(".json"),
+        ).alias("object_name"),
     )
-    return rows.select("name", "feed_type", "url", "page_key", "page_value", request_url.alias("request_url"))
 
 
 def fetch_plan(spark: SparkSession, root: str, feed_types: Iterable[str] | None = None) -> DataFrame:
     """Every fetch one tick makes for the chosen feed types (default all)."""
-    return expand_fetch_plan(read_table(spark, root, "feed_catalog"), feed_types)
+    return expand_fetch_plan(read_table(spark, root, "feed_catalog"), feed_types).drop("_base_url")

@@ -82,7 +82,7 @@ def test_fetch_plan(spark):
         ("withq", "https://x.example/c?format=pb", "gtfs_rt__vehicle_positions", "x",
          [("agency", "1", None)], []),
     ], CATALOG_SCHEMA)
-    rows = [(r.name, r.page_key, r.page_value, r.request_url) for r in expand_fetch_plan(cat).collect()]
+    rows = [(r.name, r.page_key, r.page_value, r.request_url) for r in expand_fetch_plan(cat).drop("_base_url").collect()]
     assert ("plain", None, None, "https://x.example/a.json") in rows
     paged = [r for r in rows if r[0] == "paged"]
     assert len(paged) == 3
@@ -100,3 +100,20 @@ def test_fetch_plan_rejects_two_page_keys(spark):
     ], CATALOG_SCHEMA)
     with pytest.raises(Exception, match="more than one page key"):
         expand_fetch_plan(cat).collect()
+
+
+def test_archive_paths_rebuild_every_envelope_path(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from headway.plans.fetching import archive_paths
+    from headway.sources.tables import read_table
+
+    plan = expand_fetch_plan(read_table(spark, small_root, "feed_catalog"))
+    env = read_table(spark, small_root, "fetch_envelopes").select(
+        "file_path", "ts", F.col("config.name").alias("name"),
+        F.try_element_at("page", F.lit(1))["value"].alias("page_value"))
+    joined = env.join(plan, (env["name"] == plan["name"]) & env["page_value"].eqNullSafe(plan["page_value"]))
+    paths = archive_paths(joined.drop(plan["name"]).drop(plan["page_value"]), F.col("ts"))
+    rows = paths.select("file_path", "object_name").collect()
+    assert len(rows) == env.count()
+    assert all(r.file_path == r.object_name for r in rows), [r for r in rows if r.file_path != r.object_name][:2]
