@@ -3,11 +3,11 @@ import time
 
 import pytest
 
+from headway.session import build_session
+
 os.environ.setdefault("TZ", "UTC")
 time.tzset()
 
-from headway.session import build_session  # noqa: E402
-
 
 def data_root(scale: str) -> str:
     """Folder of one table set below the test-data folder named by TEST_DATA_DIR."""
