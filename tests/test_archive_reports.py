@@ -39,6 +39,8 @@ JOBS = {
     "test_vs_prod_parsed_comparison": archive.test_vs_prod_parsed_comparison,
     "coverage_by_feed_type": coverage.coverage_by_feed_type,
     "largest_feeds": coverage.largest_feeds,
+    "stale_feeds": coverage.stale_feeds,
+    "storage_cost_by_feed": coverage.storage_cost_by_feed,
 }
 
 
