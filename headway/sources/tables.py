@@ -30,16 +30,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text or paths that jobs parse row by row.
+PARSED_PER_ROW = frozenset(TABLES) - {"feed_catalog"}
+# Upper bound on the tasks a coarse scan is spread over.
+MAX_SPREAD = 256
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root``.
 
     A table stored as a few large row groups scans in fewer tasks than the
-    cluster has cores, so all parsing before the first shuffle would run on a
-    few cores; such a scan is spread round-robin over the default parallelism.
-    A large archive scans in many splits and is read as it is.
+    cluster has cores, so all JSON parsing before the first shuffle would run on
+    a few cores; such a scan of a row-parsed table is spread round-robin over at
+    most ``MAX_SPREAD`` tasks. A large archive scans in many splits and is read
+    as it is; small lookup tables are never spread.
     """
     df = spark.read.parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if name in PARSED_PER_ROW:
+        target = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     return df
