@@ -20,7 +20,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -152,21 +151,18 @@ def locate_by_shape_day(pings: DataFrame, lines: DataFrame, line_days: DataFrame
     left = p.select(*[k for k in _LINE_KEYS if k not in carried], *carried)
     schema = StructType([left.schema[c] for c in carried] + [StructField("pct", DoubleType())])
 
-    def project(pings_tbl: pa.Table, line_tbl: pa.Table) -> pa.Table:
-        carried_tbl = pings_tbl.select(carried)
-        lon = pings_tbl.column("longitude").to_numpy(zero_copy_only=False)
-        lat = pings_tbl.column("latitude").to_numpy(zero_copy_only=False)
-        lon = np.where(pd.isna(lon), np.nan, lon).astype(float)
-        lat = np.where(pd.isna(lat), np.nan, lat).astype(float)
-        if line_tbl.num_rows == 0:
-            fracs = [np.full(len(lon), np.nan)]
-        else:
-            fracs = [sphere.locate_on_one_line(lon, lat, lo, la)
-                     for lo, la in zip(line_tbl.column("lons").to_pylist(), line_tbl.column("lats").to_pylist())]
-        parts = [carried_tbl.append_column("pct", pa.array(f, type=pa.float64(), from_pandas=True)) for f in fracs]
-        return pa.concat_tables(parts) if len(parts) > 1 else parts[0]
-
-    located = left.groupBy(*_LINE_KEYS).cogroup(line_slots.groupBy(*_LINE_KEYS)).applyInArrow(project, schema)
+    def project(pdf: pd.DataFrame, line: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pdf[carried].assign(pct=np.array([], dtype=float))
+        lon = pdf["longitude"].to_numpy(dtype=float, na_value=np.nan)
+        lat = pdf["latitude"].to_numpy(dtype=float, na_value=np.nan)
+        if line.empty:
+            return pdf[carried].assign(pct=np.nan)
+        parts = [pdf[carried].assign(pct=sphere.locate_on_one_line(lon, lat, lons, lats))
+                 for lons, lats in zip(line["lons"], line["lats"])]
+        return pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+
+    located = left.groupBy(*_LINE_KEYS).cogroup(line_slots.groupBy(*_LINE_KEYS)).applyInPandas(project, schema)
     return located.select(*MATCHED_COLUMNS)
 
 
@@ -383,3 +379,20 @@ def segment_geographies(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     segs = one_version_per_segment(segments_of(inputs.stop_times_observed()))
     return segment_lines(segs, inputs.lines).select("segment_key", "shape_id", "points", "length_m")
+
+
+def one_line_per_segment_key(lines: DataFrame, keep_points: bool = False) -> DataFrame:
+    """One row per segment key among segment lines with geometry (the smallest stop pair wins).
+
+    A segment key covers every stop-fraction variant of a segment; downstream
+    metrics and comparisons need it once, with its feed, shape and stops.
+    """
+    cols = ["segment_id", "segment_name", "schedule_b64_url", "shape_id", "stop_id", "next_stop_id"]
+    if keep_points:
+        cols.append("points")
+    return (
+        lines.filter(F.col("points").isNotNull())
+        .groupBy("segment_key")
+        .agg(F.min_by(F.struct(*cols), F.struct("stop_id", "next_stop_id")).alias("s"))
+        .select("segment_key", "s.*")
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from headway.plans.staging import vehicle_positions_view
 from headway.sources.tables import table_path
-from headway.streaming.runner import file_stream, run_available, run_folder, write_batch
+from headway.session import job_folder
+from headway.streaming.runner import file_stream, run_available, write_batch
 
 REPORT_KEY = ("b64_url", "vehicle_id", "vehicle_ts", "trip_id", "latitude", "longitude")
 
@@ -39,6 +40,6 @@ def read_reports(spark: SparkSession, out: str) -> DataFrame:
 
 def vehicle_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicate the whole vehicle-position table as a stream; returns the distinct reports."""
-    out = run_folder(spark, "vehicle_dedup_stream")
+    out = job_folder(spark, "vehicle_dedup_stream")
     start_dedup_stream(spark, table_path(root, "vehicle_positions"), out)
     return read_reports(spark, out)

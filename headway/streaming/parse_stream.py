@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from headway.plans import parsing
 from headway.sources.tables import table_path
-from headway.streaming.runner import file_stream, run_available, run_folder, write_batch
+from headway.session import job_folder
+from headway.streaming.runner import file_stream, run_available, write_batch
 
 OUTCOME_COLUMNS = ("file_path", "feed_type", "url", "ts", "dt", "response_code", "content_md5", "success", "error")
 
@@ -45,6 +46,6 @@ def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 def hourly_parse_stream(spark: SparkSession, root: str) -> DataFrame:
     """Parse the whole envelope table as a stream and return the resulting outcome log."""
-    out = run_folder(spark, "hourly_parse_stream")
+    out = job_folder(spark, "hourly_parse_stream")
     start_parse_stream(spark, table_path(root, "fetch_envelopes"), out)
     return read_outcomes(spark, out)

@@ -1,12 +1,10 @@
-"""Shared plumbing of the streaming jobs: run folders, stream sources, batch sinks."""
+"""Shared plumbing of the streaming jobs: stream sources, batch sinks, run to completion."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.session import job_folder as run_folder
-
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream, with the schema of the files already there.

@@ -26,7 +26,8 @@ from headway.functions.timefn import local_service_date
 from headway.plans import observed
 from headway.plans.staging import vehicle_positions_view
 from headway.sources.tables import table_path
-from headway.streaming.runner import file_stream, run_available, run_folder, write_batch
+from headway.session import job_folder
+from headway.streaming.runner import file_stream, run_available, write_batch
 
 LATENESS = "3 hours"
 _LATENESS_MS = 3 * 3600 * 1000
@@ -106,7 +107,7 @@ def read_arrivals(spark: SparkSession, out: str) -> DataFrame:
 
 def trip_progress_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the trip-progress stream over the whole vehicle-position table; returns its arrivals."""
-    out = run_folder(spark, "trip_progress_stream")
+    out = job_folder(spark, "trip_progress_stream")
     start_trip_stream(spark, root, table_path(root, "vehicle_positions"), out)
     return read_arrivals(spark, out)
 
