@@ -75,15 +75,17 @@ def test_approx_median_rank_error(spark, small_root):
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_coverage_csv_is_one_sorted_file(spark, small_root, tmp_path):
+def test_coverage_csv_parts_are_sorted_in_name_order(spark, small_root, tmp_path):
     import csv
     import glob
 
     out = str(tmp_path / "coverage")
-    coverage.write_coverage_csv(coverage.bucket_coverage(spark, small_root), out)
-    files = glob.glob(out + "/*.csv")
-    assert len(files) == 1
-    with open(files[0]) as f:
-        rows = list(csv.DictReader(f))
+    cov = coverage.bucket_coverage(spark, small_root)
+    coverage.write_coverage_csv(cov, out)
+    rows = []
+    for name in sorted(glob.glob(out + "/*.csv")):
+        with open(name) as f:
+            rows.extend(csv.DictReader(f))
+    assert len(rows) == cov.count()
     keys = [(r["feed_type"], -int(r["total_files"])) for r in rows]
     assert keys == sorted(keys)
