@@ -7,7 +7,6 @@ mode on, so bad casts fail loudly unless a ``try_`` function is used on purpose.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,42 +45,20 @@ def build_session(
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for stored intermediates and streaming state.
 
-    Jobs that cut lineage or keep streaming state write below this folder, so
-    that a lost executor never loses data that only lived on its local disk.
+    This is the folder that ``spark.checkpoint.dir`` names. A session that names
+    none uses a folder in its warehouse, which the whole cluster shares as well;
+    a lost executor therefore never takes stored data with it.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
-
-
-def require_checkpoint_root(spark: SparkSession) -> str:
-    """Like :func:`checkpoint_root` but fails when no shared folder is configured."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
-    return root.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_headway").rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared checkpoint folder.
-
-    When the session names no checkpoint folder and runs in local mode, a local
-    scratch folder becomes the session's checkpoint folder first; on a cluster
-    the folder must be configured.
-    """
-    root = checkpoint_root(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job output")
-        root = tempfile.mkdtemp(prefix="headway-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df, name: str):
