@@ -88,7 +88,9 @@ def rule_ledger(docs: DataFrame, keep: list[str], text: str = "text") -> DataFra
         " 0L, (n, x) -> n + x), 0L)"))
     failed = sum((F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())),
                  F.lit(0))
-    return measured.select(*kept, *MEASURES, failed.cast("long").alias("failed"))
+    # Spark moves no filter below a generator; moved further, it would measure each text again, many times over.
+    row = F.struct(*MEASURES, failed.cast("long").alias("failed"))
+    return measured.select(*kept, F.inline(F.array(row)))
 
 
 def apply_policy(ledger: DataFrame, policy: str = CURRENT) -> DataFrame:
