@@ -27,35 +27,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class PieceEncoder:
-    """Encodes batches of texts piece by piece, with special strings handled as the library does by default."""
+class PieceValues:
+    """Looks up a list of 32-bit numbers for every piece of a batch of texts.
 
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
+    A subclass says in ``compute`` what a piece's numbers are. Pieces that came lately are remembered.
+    """
+
+    def __init__(self) -> None:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def encode_each(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as 32-bit integers."""
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def compute(self, pieces: list[str]) -> list[bytes]:
+        raise NotImplementedError
 
     def remembered(self, pieces: list[str]) -> list[bytes]:
-        """As ``encode_each``, for distinct short pieces that are likely to come again."""
+        """As ``compute``, for distinct short pieces that are likely to come again."""
         found = [self.recent.get(p) or self.older.get(p) for p in pieces]
-        missing = [k for k, ids in enumerate(found) if ids is None]
+        missing = [k for k, values in enumerate(found) if values is None]
         for start in range(0, len(missing), 20_000):
             some = missing[start : start + 20_000]
-            for k, ids in zip(some, self.encode_each([pieces[k] for k in some]), strict=True):
-                found[k] = ids
+            for k, values in zip(some, self.compute([pieces[k] for k in some]), strict=True):
+                found[k] = values
         if len(self.recent) > REMEMBERED:
             self.older, self.recent = self.recent, {}
         self.recent.update(zip(pieces, found, strict=True))
         return found
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' ids one after the other, and the offsets at which each text's begin and end; null texts are empty."""
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces' numbers in text order, each piece's offset in them, and each text's first piece.
+
+        Both kinds of offsets end with a closing one. A null text is an empty one.
+        """
         texts = texts.fill_null("")
         whole = pc.match_substring_regex(texts, RUN_OF_SPACES)
         lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
@@ -65,21 +67,38 @@ class PieceEncoder:
         # A text's first piece has no space before it, or is the whole text.
         first = ends[:-1]
         plain = words.dictionary.to_pylist()
-        ids = self.remembered([" " + word for word in plain])
+        values = self.remembered([" " + word for word in plain])
         beginnings, place = np.unique(code[first], return_inverse=True)
-        code[first] = len(ids) + place
-        ids += self.encode_each([plain[k] for k in beginnings])
+        code[first] = len(values) + place
+        values += self.compute([plain[k] for k in beginnings])
         alone = np.flatnonzero(np.asarray(whole))
-        code[first[alone]] = len(ids) + np.arange(len(alone))
+        code[first[alone]] = len(values) + np.arange(len(alone))
         for k in alone:
-            ids += self.encode_each([texts[int(k)].as_py()])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            values += self.compute([texts[int(k)].as_py()])
+        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        flat = np.frombuffer(b"".join(ids), "<u4")
         lengths = sizes[code]
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         take = np.repeat(starts[code] - offsets[:-1], lengths) + np.arange(offsets[-1])
-        return flat[take], offsets[ends]
+        return np.frombuffer(b"".join(values), "<u4")[take], offsets, ends
+
+
+class PieceEncoder(PieceValues):
+    """Token ids of texts, with special strings handled as the library does by default."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+
+    def compute(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes()
+                for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' ids one after the other, and the offsets at which each text's begin and end."""
+        ids, offsets, first = self.look_up(texts)
+        return ids, offsets[first]
 
 
 @lru_cache(maxsize=2)
