@@ -7,7 +7,10 @@ the documents are (a single document is never cut).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,19 @@ def hash_fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def lasting(name: str, given: Any, make: Callable[[Any], Any]) -> Any:
+    """``make(given)``, kept for later tasks of the same Python worker.
+
+    Functions travel to workers with their code and start each task with fresh globals,
+    so what should outlast a task is kept with the worker's modules. One value per name is
+    kept, that of the last ``given``.
+    """
+    kept = sys.modules.setdefault("_headway_lasting", ModuleType("_headway_lasting")).__dict__
+    if name not in kept or kept[name][0] != given:
+        kept[name] = given, make(given)
+    return kept[name][1]
+
+
 def text_offsets(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts' joined UTF-8 bytes and each text's byte offset in them; null texts are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")

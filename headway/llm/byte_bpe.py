@@ -13,7 +13,6 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from headway.llm.batches import annotate
+from headway.llm.batches import annotate, lasting
 from headway.sources.tables import table_path
 
 # The split pattern of the rank files.
@@ -36,13 +35,17 @@ def rank_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def load_ranks(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding("local", pat_str=PATTERN, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The Python worker's encoding for a rank file's content."""
+    return lasting("byte encoding", ranks, load_ranks)
+
+
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     """The text in parts of at least ``size`` characters, cut only where no token crosses."""
     start = 0
@@ -95,7 +98,7 @@ def round_trip(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "text
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         bpe = encoding(shared.value)
-        decimals = decimal_ids(bpe.max_token_value)
+        decimals = lasting("decimal ids", bpe.max_token_value, decimal_ids)
         counts, listed, decoded = [], [], []
         for x in batch.column(text):
             ids = encode(bpe, x.as_py() or "")
@@ -107,7 +110,6 @@ def round_trip(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "text
     return annotate(docs, compute, "n_tokens long, ids_sha256 string, decoded_sha256 string", keep, text)
 
 
-@lru_cache(maxsize=2)
 def decimal_ids(largest: int) -> np.ndarray:
     """Each id written out with a comma after it."""
     return np.array([f"{i}," for i in range(largest + 1)], object)

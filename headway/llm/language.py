@@ -18,14 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm.batches import annotate, hash_fold, split_by_bytes, text_offsets
+from headway.llm.batches import annotate, hash_fold, lasting, split_by_bytes, text_offsets
 from headway.session import materialize
 from headway.sources.tables import table_path
 
@@ -36,10 +35,9 @@ HASHES = 3
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
 
-@cache
-def letter_table() -> np.ndarray:
+def lower_letters(points: int) -> np.ndarray:
     """For each code point, its lower-case letter, or 0 where it is no letter."""
-    return np.fromiter((ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x110000)), np.uint32)
+    return np.fromiter((ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(points)), np.uint32, points)
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +47,7 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts_char = (np.frombuffer(whole, np.uint8) & 0xC0) != 0x80
     chars = np.concatenate([[0], np.cumsum(starts_char)])[ends]
     letters = np.zeros(len(points) + 2, np.uint64)  # a word edge before and after
-    letters[1:-1] = letter_table()[points]
+    letters[1:-1] = lasting("letters", 0x110000, lower_letters)[points]
     at = np.flatnonzero(letters)
     left, right = letters[at - 1], letters[at + 1]
     per_row = np.diff(np.searchsorted(at, chars + 1))

@@ -14,7 +14,6 @@ Words repeat, so a piece's counts are worked out once and remembered for a while
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm.batches import annotate, text_offsets
+from headway.llm.batches import annotate, lasting, text_offsets
 from headway.llm.tokens import PieceValues, tokenizer_file
 from headway.sources.tables import table_path
 
@@ -155,10 +154,9 @@ class PrefixCounter(PieceValues):
         return counts + np.repeat(base, sizes), offsets[first]
 
 
-@lru_cache(maxsize=2)
 def prefix_counter(definition: str) -> PrefixCounter:
-    """One counter per tokenizer and Python worker, so that what it remembers serves all tasks."""
-    return PrefixCounter(definition)
+    """The Python worker's counter for a tokenizer; what it remembers serves all tasks."""
+    return lasting("prefix counter", definition, PrefixCounter)
 
 
 def prefix_token_counts(docs: DataFrame, definition: str, keep: list[str], text: str = "text") -> DataFrame:

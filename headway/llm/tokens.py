@@ -9,16 +9,17 @@ once, and pieces seen lately are not encoded again.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from headway.llm.batches import lasting
+
 # White space before a space: a text with it is encoded as one piece.
 RUN_OF_SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -101,7 +102,6 @@ class PieceEncoder(PieceValues):
         return ids, offsets[first]
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(definition: str) -> PieceEncoder:
-    """One encoder per tokenizer and Python worker, so that what it remembers serves all tasks."""
-    return PieceEncoder(definition)
+    """The Python worker's encoder for a tokenizer; what it remembers serves all tasks."""
+    return lasting("piece encoder", definition, PieceEncoder)
