@@ -65,6 +65,7 @@ def annotate(
     added: str,
     keep: list[str],
     text: str = "text",
+    size: int = BATCH_BYTES,
 ) -> DataFrame:
     """``df``'s columns ``keep`` plus the columns ``added`` (DDL) that ``compute`` returns for each batch.
 
@@ -77,7 +78,7 @@ def annotate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in split_by_bytes(whole, text):
+            for batch in split_by_bytes(whole, text, size):
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + compute(batch), names=names)
 
     return df.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.batches import annotate
-from headway.llm.tokens import piece_encoder, tokenizer_file
+from headway.llm.tokens import PIECE_BYTES, piece_encoder, tokenizer_file
 from headway.session import materialize
 from headway.sources.tables import table_path
 
@@ -119,7 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
             sums.append([zlib.crc32(own[max(0, at) : at + length]) for at in range(first - length, len(own), length)])
         return [pa.array(counts), pa.array(sums, pa.list_(pa.int64()))]
 
-    return annotate(docs, compute, "n_tokens long, checksums array<long>", [key], text)
+    return annotate(docs, compute, "n_tokens long, checksums array<long>", [key], text, PIECE_BYTES)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",

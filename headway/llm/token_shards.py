@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.batches import split_by_bytes
-from headway.llm.tokens import piece_encoder, tokenizer_file
+from headway.llm.tokens import PIECE_BYTES, piece_encoder, tokenizer_file
 from headway.session import job_folder
 from headway.sources.tables import table_path
 
@@ -175,7 +175,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str, key: str = "d
                  pa.array([content], pa.binary())], names=["part", "shard", "n_tokens", "file"])
 
         for whole in batches:
-            for batch in split_by_bytes(whole, text):
+            for batch in split_by_bytes(whole, text, PIECE_BYTES):
                 ids, ends = encoder.encode(batch.column(text))
                 ids = np.insert(ids, ends[1:], END_TOKEN)
                 ends = ends + np.arange(len(ends))
