@@ -47,15 +47,18 @@ def long_calendar(spark: SparkSession, root: str) -> DataFrame:
     return unpivot_calendar(calendar_view(read_table(spark, root, "gtfs_calendar")))
 
 
-def version_dates(versions: DataFrame, start: _dt.date = SPINE_START, end: _dt.date = SPINE_END) -> DataFrame:
-    """Each version with every date d in [start, end] where valid_from <= d (midnight) < valid_to."""
+def version_dates(versions: DataFrame, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+    """Each version with every date d in [start, end] where valid_from <= d (midnight) < valid_to.
+
+    Without ``start`` a version's dates begin with its validity; without ``end`` they go up to tomorrow.
+    """
     v = versions_with_snapshot(versions)
     vf_day = F.to_date("valid_from")
     vt_day = F.to_date("valid_to")
     first = F.when(F.col("valid_from") == vf_day.cast("timestamp_ntz"), vf_day).otherwise(F.date_add(vf_day, 1))
     last = F.when(F.col("valid_to") == vt_day.cast("timestamp_ntz"), F.date_sub(vt_day, 1)).otherwise(vt_day)
-    lo = F.greatest(first, F.lit(start))
-    hi = F.least(last, F.lit(end))
+    lo = F.greatest(first, F.lit(start).cast("date"))  # a null start sets no limit
+    hi = F.least(last, F.lit(end) if end else F.date_add(F.current_date(), 1))
     return v.withColumn(
         "service_date",
         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))),

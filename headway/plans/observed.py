@@ -88,14 +88,13 @@ def first_trip_per_key(trips: DataFrame) -> DataFrame:
 
 
 def match_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips: DataFrame,
-                lines: DataFrame, grouped: bool = True, days: DataFrame | None = None) -> DataFrame:
+                lines: DataFrame, grouped: bool = True) -> DataFrame:
     """Each deduplicated ping with a trip, located on its scheduled trip's shape.
 
     ``grouped`` locates pings per (shape version, service day) group with one copy of
     the line per group; otherwise every ping row carries its line into a
-    row-wise UDF (the form a streaming query can use). ``days`` (a
-    ``service_date`` column) limits the days a line is shipped to; by default
-    every day of its version's validity.
+    row-wise UDF (the form a streaming query can use). A ping whose trip is not in
+    the schedule keeps its own columns, with every schedule column null.
     """
     p = pings.filter(F.col("trip_id").isNotNull()).withColumn("_rtkey", join_key("b64_url"))
     p = p.join(feed_map, "_rtkey", "left").drop("_rtkey")
@@ -107,7 +106,10 @@ def match_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips:
     t = first_trip_per_key(trips)
     p = p.join(
         t, (p["_vkey"] == t["_tkey"]) & (p["_vdt"] == t["_tdt"]) & (p["trip_id"] == t["_ttrip"]), "left"
-    ).drop("_tkey", "_tdt", "_ttrip")
+    )
+    known = F.col("_ttrip").isNotNull()
+    p = p.withColumns({c: F.when(known, F.col(c)) for c in ("schedule_b64_url", "valid_from", "_vkey", "_vdt")})
+    p = p.drop("_tkey", "_tdt", "_ttrip")
     if not grouped:
         ln = lines.select(
             F.col("_fkey").alias("_lkey"), F.col("_snapshot_dt").alias("_ldt"), F.col("shape_id").alias("_lshape"),
@@ -117,10 +119,7 @@ def match_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips:
             ln, (p["_vkey"] == ln["_lkey"]) & (p["_vdt"] == ln["_ldt"]) & (p["shape_id"] == ln["_lshape"]), "left"
         ).withColumn("pct", locate_on_line("longitude", "latitude", "lons", "lats"))
         return p.select(*MATCHED_COLUMNS)
-    line_days = vd.select("_vkey", "_vdt", F.col("_vdate").alias("_slot"))
-    if days is not None:
-        line_days = line_days.join(days.select(F.col("service_date").alias("_slot")).distinct(), "_slot", "left_semi")
-    return locate_by_shape_day(p, lines, line_days)
+    return locate_by_shape_day(materialize(p, "matched_pings"), lines)
 
 
 MATCHED_COLUMNS = (
@@ -130,7 +129,7 @@ MATCHED_COLUMNS = (
 _LINE_KEYS = ("_vkey", "_vdt", "shape_id", "_slot")
 
 
-def locate_by_shape_day(pings: DataFrame, lines: DataFrame, line_days: DataFrame) -> DataFrame:
+def locate_by_shape_day(pings: DataFrame, lines: DataFrame) -> DataFrame:
     """Fraction along its shape of every ping, one shape line per (shape version, service day) group.
 
     Pings are grouped by their shape's version and their service day, and each
@@ -138,17 +137,19 @@ def locate_by_shape_day(pings: DataFrame, lines: DataFrame, line_days: DataFrame
     which it has pings, and no group holds more than one shape's pings of one
     day, however busy a route is or however long the archive grows. Inside a
     group the points are projected in fixed-size chunks. Pings without a known
-    shape form their own groups and get a NULL fraction.
+    shape join no group and get a NULL fraction. ``pings`` is read twice, so it
+    should be a stored table.
     """
     p = pings.withColumn("_slot", F.col("service_date"))
+    has_shape = F.col("_vkey").isNotNull() & F.col("shape_id").isNotNull()
     ln = lines.select(F.col("_fkey").alias("_vkey"), F.col("_snapshot_dt").alias("_vdt"), "shape_id", "lons", "lats")
-    # ``line_days`` lists (version key, snapshot, day) with one row per day the
-    # line may be needed; fresh column identities keep the two cogroup sides apart.
-    line_slots = ln.join(line_days.distinct(), ["_vkey", "_vdt"], "inner").select(
+    used = p.filter(has_shape).select(*_LINE_KEYS).distinct()
+    # Fresh column identities keep the two cogroup sides apart.
+    line_slots = ln.join(used, ["_vkey", "_vdt", "shape_id"]).select(
         *[F.col(c).alias(c) for c in (*_LINE_KEYS, "lons", "lats")]
     )
     carried = [c for c in MATCHED_COLUMNS if c != "pct"]
-    left = p.select(*[k for k in _LINE_KEYS if k not in carried], *carried)
+    left = p.filter(has_shape).select(*[k for k in _LINE_KEYS if k not in carried], *carried)
     schema = StructType([left.schema[c] for c in carried] + [StructField("pct", DoubleType())])
 
     def project(pdf: pd.DataFrame, line: pd.DataFrame) -> pd.DataFrame:
@@ -163,7 +164,8 @@ def locate_by_shape_day(pings: DataFrame, lines: DataFrame, line_days: DataFrame
         return pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
 
     located = left.groupBy(*_LINE_KEYS).cogroup(line_slots.groupBy(*_LINE_KEYS)).applyInPandas(project, schema)
-    return located.select(*MATCHED_COLUMNS)
+    unknown = p.filter(~has_shape).withColumn("pct", F.lit(None).cast("double"))
+    return located.select(*MATCHED_COLUMNS).unionAll(unknown.select(*MATCHED_COLUMNS))
 
 
 SHAPE_TIME_COLUMNS = (
@@ -202,8 +204,7 @@ class Inputs:
         self._stored_arrivals: DataFrame | None = None
 
     def shape_times(self) -> DataFrame:
-        return match_pings(self.pings, self.feed_map, version_dates(self.versions), self.trips, self.lines,
-                           days=self.candidate_dates)
+        return match_pings(self.pings, self.feed_map, version_dates(self.versions), self.trips, self.lines)
 
     def scheduled_stops(self, dates: DataFrame) -> DataFrame:
         dated = trips_on_dates(self.service, self.versions, self.trips, dates)
