@@ -7,6 +7,7 @@ the documents are (a single document is never cut).
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterator
 from types import ModuleType
@@ -39,12 +40,19 @@ def lasting(name: str, given: Any, make: Callable[[Any], Any]) -> Any:
     return kept[name][1]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; idle Python workers live on beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_offsets(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts' joined UTF-8 bytes and each text's byte offset in them; null texts are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    whole = data.to_pybytes()[ends[0] : ends[-1]] if data is not None and len(texts) else b""
+    whole = data.slice(int(ends[0]), int(ends[-1] - ends[0])).to_pybytes() if data is not None and len(texts) else b""
     return whole, ends - ends[0]
 
 
@@ -80,5 +88,6 @@ def annotate(
         for whole in batches:
             for batch in split_by_bytes(whole, text, size):
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + compute(batch), names=names)
+            release_memory()
 
     return df.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)

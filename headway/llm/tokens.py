@@ -19,9 +19,9 @@ from headway.llm.batches import lasting
 
 # White space before a space: a text with it is encoded as one piece.
 RUN_OF_SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 # Text per batch: the more, the fewer pieces are looked up again.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
