@@ -146,6 +146,17 @@ def document_features(single: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(sizes)), np.sqrt(top), np.log1p(total), np.log1p(100 * total / np.maximum(sizes, 1))], axis=1)
 
 
+def stretches(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, the lengths and the tags of the documents' stretches near words with evidence."""
+    ends = np.cumsum([0] + [len(e) for e in documents])
+    evidence = np.concatenate(documents).astype(float)
+    near = np.convolve(evidence > 0, np.ones(2 * NEAR + 1))[NEAR : NEAR + len(evidence)] > 0.5
+    begins = near & (np.isin(np.arange(len(near)), ends[:-1]) | ~np.roll(near, 1))
+    sizes = np.diff(np.append(np.flatnonzero(begins[near]), near.sum()))
+    tags = (evidence >= STRONG_EVIDENCE) & (np.repeat(labels, np.diff(ends)) == 1)
+    return features(evidence, ends)[near], sizes, tags[near].astype(np.int64)
+
+
 def learn_tagger(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicTagger:
     """Fit a tagger on labelled documents (``toxic`` 0 or 1; rows without a label are ignored)."""
     sample = materialize(labelled.where(F.col(toxic).isNotNull())
@@ -185,17 +196,18 @@ def learn_tagger(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
 
     rows = [(np.frombuffer(r["evidence"], np.float16), r["toxic"])
             for r in sample.mapInArrow(measured, "evidence binary, toxic int").toLocalIterator() if r["evidence"]]
-    if rows and any(label for _, label in rows):
-        ends = np.cumsum([0] + [len(e) for e, _ in rows])
-        evidence = np.concatenate([e for e, _ in rows]).astype(float)
-        labels = np.array([label for _, label in rows])
-        tags = ((evidence >= STRONG_EVIDENCE) & (np.repeat(labels, np.diff(ends)) == 1)).astype(np.int64)
-        x = features(evidence, ends)
-        near = np.convolve(evidence > 0, np.ones(2 * NEAR + 1), "same") > 0
-        begins = near & (np.isin(np.arange(len(x)), ends[:-1]) | ~np.roll(near, 1))
-        stretches = np.append(np.flatnonzero(begins[near]), near.sum())
-        tagger.fit(x[near], stretches, tags[near])
-        tagger.scale = calibrated(document_features(tagger.marginals(x, ends)[0], ends), labels)
+    labels = np.array([label for _, label in rows])
+    if labels.any():
+        # A few documents at a time: their features take far more room than their evidence.
+        groups = [[e for e, _ in rows[k : k + 200]] for k in range(0, len(rows), 200)]
+        near = [stretches(group, labels[200 * k : 200 * k + 200]) for k, group in enumerate(groups)]
+        x, sizes, tags = (np.concatenate(part) for part in zip(*near, strict=True))
+        tagger.fit(x, np.concatenate([[0], np.cumsum(sizes)]), tags)
+        measures = []
+        for group in groups:
+            ends = np.cumsum([0] + [len(e) for e in group])
+            measures.append(document_features(tagger.marginals(features(np.concatenate(group).astype(float), ends), ends)[0], ends))
+        tagger.scale = calibrated(np.concatenate(measures), labels)
     return tagger
 
 
