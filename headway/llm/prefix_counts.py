@@ -8,7 +8,9 @@ fits behind it, and one pass gives the token count of every prefix. With these c
 questions on truncation and budgets need no further encoding.
 
 A text is split into pieces by the tokenizer's own pattern; counts add up over pieces.
-Words repeat, so a piece's counts are worked out once and remembered for a while.
+Words repeat, so a piece's counts are worked out once and remembered for a while. Many
+pieces are worked out side by side, byte by byte; an automaton over the vocabulary then tells
+which tokens end at a byte.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from headway.sources.tables import table_path
 # The split pattern of the byte-level tokenizers.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TOKEN_LIMIT = 512
+# Longer pieces are worked out alone: few others would keep them company to their end.
+LONG_PIECE = 400
+PAIR_BITS = 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -37,6 +42,39 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
+class SuffixTokens:
+    """For each byte of a text, the longest token that ends there, and for each token the next longest at its end.
+
+    ``follow[state, byte]`` is the next state, ``ending[state]`` that token, and
+    ``shorter[token]`` the longest token that ends as the token does.
+    """
+
+    def __init__(self, ids: dict[bytes, int]) -> None:
+        prefixes = sorted({token[:k] for token in ids for k in range(len(token) + 1)}, key=len)
+        state = {prefix: k for k, prefix in enumerate(prefixes)}
+        parent = np.array([state[prefix[:-1]] for prefix in prefixes])
+        byte = np.array([prefix[-1] if prefix else 0 for prefix in prefixes])
+        token = np.array([ids.get(prefix, -1) for prefix in prefixes])
+        depth = np.fromiter(map(len, prefixes), np.int64, len(prefixes))
+        self.follow = np.zeros((len(prefixes), 256), np.int32)
+        self.ending = np.full(len(prefixes), -1)
+        self.shorter = np.full(max(ids.values()) + 1, -1)
+        self.sizes = np.ones(len(self.shorter), np.int64)
+        suffix = np.zeros(len(prefixes), np.int64)  # the longest other prefix that a state's prefix ends with
+        levels = np.searchsorted(depth, np.arange(depth[-1] + 3))
+        for level in range(depth[-1] + 1):
+            own, below = slice(*levels[level : level + 2]), slice(*levels[level + 1 : level + 3])
+            if level:
+                if level > 1:
+                    suffix[own] = self.follow[suffix[parent[own]], byte[own]]
+                self.follow[own] = self.follow[suffix[own]]
+                self.ending[own] = np.where(token[own] >= 0, token[own], self.ending[suffix[own]])
+                whole = token[own] >= 0
+                self.shorter[token[own][whole]] = self.ending[suffix[own]][whole]
+                self.sizes[token[own][whole]] = level
+            self.follow[parent[below], byte[below]] = np.arange(below.start, below.stop)
+
+
 class PrefixCounter(PieceValues):
     """Token counts at the prefixes of texts, for a byte-level BPE definition without byte fallback."""
 
@@ -61,6 +99,9 @@ class PrefixCounter(PieceValues):
         self.special = regex.compile(f"({'|'.join(specials)})") if specials else None
         self.longest = max(map(len, self.ids))
         self.fitting: dict[tuple[int, int], bool] = {}
+        self.suffixes = SuffixTokens(self.ids)
+        self.recent_pairs = np.full(1 << PAIR_BITS, -1)  # pair * 2 + whether it fits, by a hash of the pair
+        self.counted: dict[str, list[int]] = {}
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the encoding of the two tokens' bytes is these two tokens.
@@ -94,9 +135,49 @@ class PrefixCounter(PieceValues):
                 return True
             until, part = self.made_at[part], self.halves[part][0]
 
-    def piece_counts(self, piece: bytes) -> list[int]:
+    def all_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``fits`` for many pairs."""
+        pair = left * len(self.suffixes.sizes) + right
+        slot = (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        found = self.recent_pairs[slot]
+        new = np.flatnonzero(found >> 1 != pair)
+        if len(new):
+            fit = [self.fits(a, b) for a, b in zip(left[new].tolist(), right[new].tolist(), strict=True)]
+            found[new] = self.recent_pairs[slot[new]] = pair[new] * 2 + np.array(fit)
+        return found & 1 == 1
+
+    def count_pieces(self, pieces: list[str]) -> None:
+        """Work out the counts of many pieces side by side, for ``piece_counts`` to return."""
+        coded = sorted((piece.encode() for piece in pieces), key=len, reverse=True)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        letters = np.frombuffer(b"".join(coded), np.uint8)
+        counts, last = np.zeros(len(letters), np.int64), np.zeros(len(letters), np.int64)
+        state = np.zeros(len(coded), np.int64)
+        for size in range(1, int(sizes.max(initial=0)) + 1):
+            reached = int(np.searchsorted(-sizes, -size, "right"))
+            at = begins[:reached] + size - 1
+            state = self.suffixes.follow[state[:reached], letters[at]]
+            token = self.suffixes.ending[state]
+            while len(at):
+                before = at - self.suffixes.sizes[token]
+                whole = self.suffixes.sizes[token] == size
+                good = whole.copy()
+                inner = np.flatnonzero(~whole)
+                good[inner] = self.all_fit(last[before[inner]], token[inner])
+                last[at[good]] = token[good]
+                counts[at[good]] = np.where(whole[good], 0, counts[before[good]]) + 1
+                at, token = at[~good], self.suffixes.shorter[token[~good]]
+        plain = counts.tolist()
+        self.counted = {piece.decode(): [0, *plain[a:b]]
+                        for piece, a, b in zip(coded, begins.tolist(), ends.tolist(), strict=True)}
+
+    def piece_counts(self, text: str) -> list[int]:
         """Tokens in each prefix of a piece, from the empty one on, by its length in bytes."""
-        counts, last = [0], [-1]
+        if text in self.counted:
+            return self.counted[text].copy()
+        piece, counts, last = text.encode(), [0], [-1]
         ids, fits, longest = self.ids, self.fits, self.longest
         for end in range(1, len(piece) + 1):
             for start in range(max(0, end - longest), end):
@@ -113,13 +194,13 @@ class PrefixCounter(PieceValues):
         before = total = 0
         space = ""
         for piece in PATTERN.findall(text):
-            counts = self.piece_counts(piece.encode())
+            counts = self.piece_counts(piece)
             if len(piece) == 3 and piece[0] == "'" and piece[1:] in ("re", "ve", "ll"):
                 counts[2] = 2  # cut short, this ending is an apostrophe and a letter
             own = [total + n for n in counts[1:]]
             if space and piece[0].isspace():  # cut behind its space, this piece would belong to the run before it
                 head = len(piece[0].encode())
-                own[:head] = [before + n for n in self.piece_counts((space + piece[0]).encode())[-head:]]
+                own[:head] = [before + n for n in self.piece_counts(space + piece[0])[-head:]]
             space = piece if piece.isspace() else ""
             before, total = total, total + counts[-1]
             found += own
@@ -141,6 +222,8 @@ class PrefixCounter(PieceValues):
         return found
 
     def compute(self, pieces: list[str]) -> list[bytes]:
+        distinct = {part for piece in pieces for part in PATTERN.findall(piece)}
+        self.count_pieces([part for part in distinct if len(part) <= LONG_PIECE])
         return [np.array(self.text_counts(piece), "<u4").tobytes() for piece in pieces]
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
