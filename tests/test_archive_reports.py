@@ -1,6 +1,11 @@
 """Archive reports against their reference SQL, on the small and the odd table sets."""
 
+import csv
+import datetime as dt
+import glob
+
 import pytest
+from pyspark.sql import functions as F
 
 from headway.plans import archive, coverage, manifest
 from headway.plans.sql import load
@@ -33,14 +38,6 @@ JOBS = {
     "bucket_coverage": coverage.bucket_coverage,
     "data_completeness": coverage.data_completeness,
     "coverage_env_pivot": coverage.coverage_env_pivot,
-    "parsed_daily_stats": archive.parsed_daily_stats,
-    "parsed_table_types": archive.parsed_table_types,
-    "parsed_outcomes_summary": archive.parsed_outcomes_summary,
-    "test_vs_prod_parsed_comparison": archive.test_vs_prod_parsed_comparison,
-    "coverage_by_feed_type": coverage.coverage_by_feed_type,
-    "largest_feeds": coverage.largest_feeds,
-    "stale_feeds": coverage.stale_feeds,
-    "storage_cost_by_feed": coverage.storage_cost_by_feed,
 }
 
 
@@ -75,17 +72,69 @@ def test_approx_median_rank_error(spark, small_root):
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_coverage_csv_parts_are_sorted_in_name_order(spark, small_root, tmp_path):
-    import csv
-    import glob
-
-    out = str(tmp_path / "coverage")
-    cov = coverage.bucket_coverage(spark, small_root)
-    coverage.write_coverage_csv(cov, out)
-    rows = []
-    for name in sorted(glob.glob(out + "/*.csv")):
-        with open(name) as f:
-            rows.extend(csv.DictReader(f))
+def test_coverage_is_published_as_one_sorted_csv_file(spark, small_root, tmp_path):
+    cov = coverage.bucket_coverage(spark, small_root, str(tmp_path / "coverage"))
+    (name,) = glob.glob(str(tmp_path / "coverage" / "*.csv"))
+    with open(name) as file:
+        rows = list(csv.DictReader(file))
     assert len(rows) == cov.count()
     keys = [(r["feed_type"], -int(r["total_files"])) for r in rows]
     assert keys == sorted(keys)
+
+
+# Made-up listings: environment, table, file type, day, hour of day, bytes.
+PARSED = [
+    ("prod", "bus__trips", "data", 1, 0, 100), ("prod", "bus__trips", "data", 1, 1, 100), ("prod", "bus__trips", "data", 2, 0, 50),
+    ("prod", "bus__trips", "data", 20, 0, 70), ("prod", "bus__parse_outcomes", "outcomes", 1, 0, 10),
+    ("prod", "bus__parse_outcomes", "outcomes", 1, 3, 10), ("test", "bus__trips", "data", 1, 0, 80), ("test", "tram", "data", 1, 0, 20),
+]
+
+
+@pytest.fixture(scope="module")
+def parsed(spark):
+    rows = [(env, table, kind, dt.date(2024, 1, day), dt.datetime(2024, 1, day, hour), size)
+            for env, table, kind, day, hour, size in PARSED]
+    return spark.createDataFrame(
+        rows, "environment string, table_name string, file_type string, date date, hour timestamp, file_size_bytes long")
+
+
+def plain(df, *columns):
+    return sorted(tuple(row) for row in df.select(*columns).collect())
+
+
+def test_daily_output_against_the_week_before(parsed):
+    found = archive.daily_output(parsed.where("environment = 'prod'"))
+    shares = {row.date.day: (row.files, row.bytes, row.share_of_usual) for row in found.collect()}
+    assert shares == {1: (2, 200, None), 2: (1, 50, 0.25), 20: (1, 70, None)}
+
+
+def test_storage_by_source(parsed):
+    assert plain(archive.source_storage(parsed), "environment", "source", "tables", "bytes", "share") == [
+        ("prod", "bus", 2, 340, 1.0), ("test", "bus", 1, 80, 0.8), ("test", "tram", 1, 20, 0.2)]
+
+
+def test_logged_hours(parsed):
+    assert plain(archive.logged_hours(parsed), "log", "logged_hours", "unlogged_hours") == [("bus__parse_outcomes", 2, 2)]
+
+
+def test_environments_side_by_side(parsed):
+    found = archive.compare_environments(parsed.where("file_type = 'data'"), "table_name")
+    rows = {row.table_name: tuple(row)[1:] for row in found.collect()}
+    assert rows == {"bus__trips": (1, 80, 4, 320, 0.25), "tram": (1, 20, 0, 0, None)}
+
+
+def test_weakest_and_ranked_feeds(spark):
+    cov = spark.createDataFrame(
+        [("b", "bus", "u1", 10, 0, 500), ("b", "bus", "u2", 6, 4, 900), ("b", "tram", "u3", 5, 0, None)],
+        "bucket string, feed_type string, feed_url string, hours_covered long, gap_count long, size long")
+    assert plain(coverage.weakest_feeds(cov), "*") == [
+        ("b", "bus", 2, 1, 0.8, "u2", 4), ("b", "tram", 1, 1, 1.0, "u3", 0)]
+    assert [r.feed_url for r in coverage.rank_feeds(cov, F.col("size"), "bytes", top=5).collect()] == ["u2", "u1"]
+    assert [r.bytes for r in coverage.rank_feeds(cov, F.col("size"), "bytes", above=500).collect()] == [900]
+
+
+def test_names_of_another_shape_have_no_values(spark):
+    names = ["t/dt=1/hour=2/f.json", "t/dt=/hour=2/f.json", "t/hour=2/dt=1/f.json", "t/dt=1/f.json", "t/dt=1/hour=2/.json", "x", ""]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    found = [r[0] for r in df.select(manifest.path_values(F.col("name"), ".json", "dt", "hour")).collect()]
+    assert found == [["t", "1", "2", "f"]] + [None] * 6
