@@ -7,6 +7,7 @@ mode on, so bad casts fail loudly unless a ``try_`` function is used on purpose.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_headway").rstrip("/")
 
 
+def resumed_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder below the shared checkpoint folder where every run of ``job`` on ``source`` goes on."""
+    return f"{checkpoint_root(spark)}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:32]}"
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

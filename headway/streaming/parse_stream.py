@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from headway.plans import parsing
 from headway.sources.tables import table_path
-from headway.session import job_folder
+from headway.session import resumed_folder
 from headway.streaming.runner import file_stream, run_available, write_batch
 
 OUTCOME_COLUMNS = ("file_path", "feed_type", "url", "ts", "dt", "response_code", "content_md5", "success", "error")
@@ -45,7 +45,8 @@ def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def hourly_parse_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the whole envelope table as a stream and return the resulting outcome log."""
-    out = job_folder(spark, "hourly_parse_stream")
-    start_parse_stream(spark, table_path(root, "fetch_envelopes"), out)
+    """Parse the envelopes that arrived since the last call and return the whole outcome log."""
+    source = table_path(root, "fetch_envelopes")
+    out = resumed_folder(spark, "hourly_parse_stream", source)
+    start_parse_stream(spark, source, out)
     return read_outcomes(spark, out)

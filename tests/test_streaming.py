@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from headway.plans import parsing
 from headway.plans.observed import vehicle_positions_dedup
 from headway.sources.tables import read_table
+from headway.session import resumed_folder
 from headway.streaming import dedup_stream, parse_stream
 
 
@@ -72,3 +73,16 @@ def test_trip_stream_matches_batch_arrivals(spark, small_root, tmp_path):
     want = observed.observed_stop_times(spark, small_root)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_next_call_takes_only_new_files(spark, small_root, tmp_path):
+    folder = tmp_path / "fetch_envelopes.parquet"
+    envelopes = spark.read.parquet(f"{small_root}/fetch_envelopes.parquet")
+    whole = envelopes.count()
+    for part in envelopes.randomSplit([0.5, 0.5], seed=1):
+        part.coalesce(1).write.mode("append").parquet(str(folder))
+        log = parse_stream.hourly_parse_stream(spark, str(tmp_path))
+        assert log.count() == spark.read.parquet(str(folder)).count()
+    out = resumed_folder(spark, "hourly_parse_stream", str(folder))
+    batches = spark.read.parquet(f"{out}/outcomes").groupBy("batch_id").count().collect()
+    assert len(batches) == 2 and sum(r["count"] for r in batches) == whole
