@@ -6,12 +6,13 @@ hashes and keeps them in text order, so two documents share it only if the sampl
 shingles agree and come in the same order. Several independent sketches make
 near-copies meet in at least one.
 
-Documents that share a sketch are compared with two leaders, drawn anew for each
-sketch: never with all others of the group, so the comparisons grow with the
-documents however large a group of copies is. A comparison aligns the two shingle
-sequences within the band that a sufficient similarity leaves, and links them if the
-aligned shingles make up ``SIMILARITY`` of all. Groups are the connected components
-of the links.
+Documents that share a sketch are first compared with two leaders, drawn anew for each
+sketch, which joins most copies at little cost. Sketch groups that this leaves in several
+components are then compared in full: in blocks of bounded size, each a task of its own, which
+pass over pairs that are in one component already and return component roots, never pairs. A
+comparison aligns the two shingle sequences within the band that a sufficient similarity
+leaves, and links them if the aligned shingles make up ``SIMILARITY`` of all. Groups are the
+connected components of the links.
 
 Words are lower-cased and separated by white space. A text of fewer than five words is one
 shingle. Equal texts are one class from the start. Texts without a word (null ones
@@ -39,6 +40,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SAMPLED = 4
+# A block compares two parts of a sketch group; each part has about so many texts and bytes of text at most.
+PART_TEXTS, PART_BYTES = 512, 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -124,6 +127,39 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return matched / (total - matched)
 
 
+def reached_places(hashes: np.ndarray, ends: np.ndarray, known: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """For each text, the first text of its component: texts with equal ``known`` are in one from the start.
+
+    Texts of the same ``part`` are not compared with each other, unless all are of one part.
+    """
+    count, sizes = len(ends) - 1, np.diff(ends)
+    codes = np.unique(hashes, return_inverse=True)[1]
+    holders = np.repeat(np.arange(count), sizes)[np.argsort(codes, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(codes))])
+    alone = (part == part[0]).all()
+    root = np.full(count, -1)
+    for first in range(count):
+        if root[first] >= 0:
+            continue
+        waiting = np.flatnonzero(known == known[first]).tolist()
+        root[waiting] = first
+        while waiting:
+            i = waiting.pop()
+            open_places = (root < 0) & (alone | (part != part[i]))
+            if not open_places.any():
+                continue
+            own = codes[ends[i] : ends[i + 1]]
+            n = starts[own + 1] - starts[own]
+            common = np.bincount(holders[np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=count)
+            enough = common >= SIMILARITY * (sizes + sizes[i]) / (1 + SIMILARITY) - 1e-9
+            for j in np.flatnonzero(open_places & enough).tolist():
+                if root[j] < 0 and aligned_similarity(hashes[ends[i] : ends[i + 1]], hashes[ends[j] : ends[j + 1]]) >= SIMILARITY:
+                    joined = np.flatnonzero(known == known[j])
+                    root[joined] = first
+                    waiting.extend(joined.tolist())
+    return root
+
+
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of ids that share a sketch, of which one is a leader of that sketch."""
     entries = classes.select("id", F.posexplode("sketches").alias("k", "sketch"))
@@ -153,6 +189,34 @@ def aligned_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(align, pairs.select("a", "b").schema)
 
 
+def remaining_links(classes: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``id`` - ``root`` that join the components ``groups`` wherever texts that share a sketch align well enough."""
+    members = materialize(
+        classes.join(groups, classes["id"] == groups["node"], "left")
+        .select("id", "size", F.coalesce("component", "id").alias("known"), F.posexplode("sketches").alias("k", "sketch")),
+        "sketch-members")
+    # In groups of up to three, the leaders' comparisons are all there are. Of groups with the same members, one is enough.
+    split = (members.groupBy("k", "sketch")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.min("known").alias("low"), F.max("known").alias("high"),
+                  F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
+             .where("n > 3 AND low != high")
+             .groupBy("n", "size", "members").agg(F.min(F.struct("k", "sketch")).alias("group"))
+             .select("group.*", F.ceil(F.greatest(F.col("n") / PART_TEXTS, F.col("size") / PART_BYTES)).cast("int").alias("parts")))
+    blocks = (members.join(split, ["k", "sketch"])
+              .withColumn("own", F.pmod(F.xxhash64("id", "k"), F.col("parts")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("id", "known", "k", "sketch", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        hashes, ends = shingles(pa.array(group["text"], pa.string()))
+        root = reached_places(hashes, ends, pd.factorize(group["known"])[0], group["own"].to_numpy())
+        ids = group["id"].to_numpy()
+        return pd.DataFrame({"id": ids, "root": ids[root]})[root != np.arange(len(root))]
+
+    kind = classes.schema["id"].dataType.simpleString()
+    return blocks.join(texts, "id").groupBy("k", "sketch", "low", "high").applyInPandas(compare, f"id {kind}, root {kind}")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its ``key``, ``component_id`` (the smallest key of its group) and ``kept`` (whether it is that one).
 
@@ -164,15 +228,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return [pa.array([sketches(hashes[i:j]).view(np.int64) if j > i else None
                           for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.list_(pa.int64()))]
 
-    plain = docs.select(F.col(key), F.col(text), F.sha2(F.col(text), 256).alias("digest"))
-    sketched = materialize(annotate(plain, compute, "sketches array<long>", [key, "digest"], text), "sketches")
+    plain = docs.select(F.col(key), F.col(text), F.sha2(F.col(text), 256).alias("digest"), F.octet_length(text).alias("size"))
+    sketched = materialize(annotate(plain, compute, "sketches array<long>", [key, "digest", "size"], text), "sketches")
     classes = materialize(
         sketched.where(F.col("sketches").isNotNull() & F.col(key).isNotNull())
-        .groupBy("digest").agg(F.min(key).alias("id"), F.first("sketches").alias("sketches")), "text-classes")
+        .groupBy("digest").agg(F.min(key).alias("id"), F.first("sketches").alias("sketches"), F.first("size").alias("size")), "text-classes")
     pairs = materialize(candidate_pairs(classes), "candidate-pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
     texts = docs.select(key, text).join(compared, key, "left_semi").select(F.col(key).alias("id"), F.col(text).alias("text"))
-    groups = connected_components(aligned_links(pairs, texts.dropDuplicates(["id"])), "a", "b")
+    texts = materialize(texts.dropDuplicates(["id"]), "compared-texts")
+    led = connected_components(aligned_links(pairs, texts), "a", "b")
+    groups = connected_components(led.unionAll(remaining_links(classes, led, texts)), "node", "component")
     named = materialize(
         classes.join(groups, classes["id"] == groups["node"], "left")
         .select("digest", F.coalesce("component", "id").alias("component_id")), "near-duplicate-groups")

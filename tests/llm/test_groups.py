@@ -59,6 +59,22 @@ def test_document_groups_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_copies_that_resemble_only_their_original_join_it(spark):
+    rng = random.Random(6)
+    original = [f"word{rng.randrange(5000)}" for _ in range(300)]
+    texts = {0: " ".join(original)}
+    for copy in range(1, 400):  # made-up copies, each with six words changed
+        words = list(original)
+        for k in range(6):
+            words[rng.randrange(50 * k + 5, 50 * k + 45)] = f"new{copy}"
+        texts[copy] = " ".join(words)
+    sets = {k: labelled_shingles(t) for k, t in texts.items()}
+    linked = [(a, b) for a in texts for b in texts if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert len(linked) < 2000
+    found = near_duplicate_groups(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == components(texts, linked) == dict.fromkeys(texts, 0)
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((8, 16))
