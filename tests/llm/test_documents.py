@@ -167,3 +167,18 @@ def test_language_model_scores(spark):
         assert row.score < 0
     by_id = {r.doc_id: r for r in scored}
     assert by_id[55].bits_per_byte < by_id[62].bits_per_byte
+
+
+def test_every_context_of_the_words_has_its_own_counts(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice("01") + "".join(rng.choices("abcdefgh", k=rng.randint(1, 9))), rng.randint(1, 5)) for _ in range(4000)]
+    expected = Counter()
+    for (mark, *letters), n in rows:
+        padded = "\0\0\0\0" + "".join(letters) + " "
+        for k in range(4, len(padded)):
+            near, whole = [(back, padded[k - back : k]) for back in range(1, 5)], padded[4:k]
+            for context in [*near, (mark, padded[k - 2 : k], "near"), ("whole", whole), (mark, whole, "whole")]:
+                expected[context, ord(padded[k])] += n
+    found = context_mixing.count_contexts(spark.createDataFrame(rows, "word string, n long")).collect()
+    assert Counter((r.letter, r.n) for r in found) == Counter((letter, n) for (_, letter), n in expected.items())
+    assert len({r.context for r in found}) == len({context for context, _ in expected})
