@@ -171,14 +171,26 @@ def test_language_model_scores(spark):
 
 def test_every_context_of_the_words_has_its_own_counts(spark):
     rng = random.Random(3)
-    rows = [(rng.choice("01") + "".join(rng.choices("abcdefgh", k=rng.randint(1, 9))), rng.randint(1, 5)) for _ in range(4000)]
+    rows = [(rng.choice("01") + rng.choice(["be", "do"]) + " " + "".join(rng.choices("abcdefgh", k=rng.randint(1, 9))), rng.randint(1, 5))
+            for _ in range(4000)]
     expected = Counter()
-    for (mark, *letters), n in rows:
-        padded = "\0\0\0\0" + "".join(letters) + " "
+    for word, n in rows:
+        mark, before, letters = word[0], word[1:3], word[4:]
+        padded = "\0\0\0\0" + letters + " "
         for k in range(4, len(padded)):
             near, whole = [(back, padded[k - back : k]) for back in range(1, 5)], padded[4:k]
-            for context in [*near, (mark, padded[k - 2 : k], "near"), ("whole", whole), (mark, whole, "whole")]:
+            for context in [*near, (mark, padded[k - 2 : k], "near"), ("whole", whole), (mark, whole, "whole"), (before, whole)]:
                 expected[context, ord(padded[k])] += n
     found = context_mixing.count_contexts(spark.createDataFrame(rows, "word string, n long")).collect()
     assert Counter((r.letter, r.n) for r in found) == Counter((letter, n) for (_, letter), n in expected.items())
     assert len({r.context for r in found}) == len({context for context, _ in expected})
+
+
+def test_shuffled_words_score_lower(spark):
+    rng = random.Random(5)
+    sentences = ["the cat sat on a mat", "my dog ran over our hill", "no bird sings under that roof"]
+    texts = [" ".join(rng.choices(sentences, k=6)) for _ in range(60)]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts[50:]]
+    docs = spark.createDataFrame(list(enumerate(texts + shuffled)), "doc_id int, text string")
+    score = {r.doc_id: r.score for r in context_mixing.score_texts(docs, docs.where("doc_id < 50"), ["doc_id"]).collect()}
+    assert all(score[k] > score[k + 10] + 5 for k in range(50, 60))
