@@ -33,9 +33,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may be missing or occur more than once.
+    """
+    numbered = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(numbered, "row").select("row", "component_id")
+    members = materialize(numbered.select("row", "doc_id").join(groups, "row"), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = members.groupBy("component_id").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    dropped = members.join(kept, "component_id").where("row != first").select("row")
+    return numbered.join(dropped, "row", "left_anti").select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from headway.llm.components import connected_components
 from headway.llm.near_duplicates import near_duplicate_groups
 from headway.llm.vector_links import vector_links
@@ -97,3 +98,12 @@ def test_embedding_links_match_brute_force(spark):
                                       (vector_links, "vec_id long, embedding array<float>")])
 def test_empty_tables(spark, job, kind):
     assert job(spark.createDataFrame([], kind)).count() == 0
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    copied, unique, unnamed, other = (" ".join(f"{name}{k}" for k in range(30)) for name in ("a", "b", "c", "d"))
+    rows = [(1, copied), (2, copied), (2, unique), (3, other), (3, other), (None, unnamed), (None, unnamed), (None, other)]
+    docs = spark.createDataFrame([(key, text, "en", "made up", len(text)) for key, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, unnamed), (1, copied), (2, unique), (3, other)]
