@@ -4,7 +4,8 @@ A document is its sequence of five-word shingles, each labelled with how often i
 occurred before in the document. A sketch takes the shingles with the smallest
 hashes and keeps them in text order, so two documents share it only if the sampled
 shingles agree and come in the same order. Several independent sketches make
-near-copies meet in at least one.
+near-copies meet in at least one. Short texts, of which one shingle more changes most sketches,
+also meet by single shingles: those with the smallest hashes, so many that two similar texts share one.
 
 Documents that share a sketch are first compared with two leaders, drawn anew for each
 sketch, which joins most copies at little cost. Sketch groups that this leaves in several
@@ -21,6 +22,7 @@ too) and rows without an id link to nothing.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -40,6 +42,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SAMPLED = 4
+# Texts of up to so many shingles also meet by single ones.
+FEW_SHINGLES = 20
 # A block compares two parts of a sketch group; each part has about so many texts and bytes of text at most.
 PART_TEXTS, PART_BYTES = 512, 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -85,7 +89,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(hashes: np.ndarray) -> np.ndarray:
-    """The order-keeping sketches of one text's labelled shingles."""
+    """The order-keeping sketches of one text's labelled shingles; behind them, a short text's single shingles."""
     keys = np.empty(SKETCHES, np.uint64)
     step = max(1, (1 << 21) // max(1, len(hashes)))  # sketches at a time, for bounded memory on long texts
     for k in range(0, SKETCHES, step):
@@ -98,7 +102,17 @@ def sketches(hashes: np.ndarray) -> np.ndarray:
         for column in hashes[place].T:
             key = mixed(key * MIX + column)
         keys[k : k + step] = key
-    return keys
+    if len(hashes) > FEW_SHINGLES:
+        return keys
+    # A similar text has all but ``others`` of these shingles, so the smallest one they share is among the first of both.
+    others = len(hashes) - math.ceil(SIMILARITY * len(hashes) - 1e-9)
+    return np.concatenate([keys, np.sort(hashes)[: others + 1]])
+
+
+def sketch_entries(classes: DataFrame, *columns: str) -> DataFrame:
+    """A row per text and sketch: the ``columns``, the sketch's number ``k`` (one for all single shingles) and ``sketch``."""
+    return (classes.select(*columns, F.posexplode("sketches").alias("k", "sketch"))
+            .withColumn("k", F.least("k", F.lit(SKETCHES))))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -162,7 +176,7 @@ def reached_places(hashes: np.ndarray, ends: np.ndarray, known: np.ndarray, part
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of ids that share a sketch, of which one is a leader of that sketch."""
-    entries = classes.select("id", F.posexplode("sketches").alias("k", "sketch"))
+    entries = sketch_entries(classes, "id")
     leaders = (entries.groupBy("k", "sketch")
                .agg(F.min_by("id", F.xxhash64("id", "k")).alias("first"), F.max_by("id", F.xxhash64("id", "k")).alias("last"))
                .where("first != last"))
@@ -191,10 +205,8 @@ def aligned_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def remaining_links(classes: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``id`` - ``root`` that join the components ``groups`` wherever texts that share a sketch align well enough."""
-    members = materialize(
-        classes.join(groups, classes["id"] == groups["node"], "left")
-        .select("id", "size", F.coalesce("component", "id").alias("known"), F.posexplode("sketches").alias("k", "sketch")),
-        "sketch-members")
+    named = classes.join(groups, classes["id"] == groups["node"], "left").withColumn("known", F.coalesce("component", "id"))
+    members = materialize(sketch_entries(named, "id", "size", "known"), "sketch-members")
     # In groups of up to three, the leaders' comparisons are all there are. Of groups with the same members, one is enough.
     split = (members.groupBy("k", "sketch")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.min("known").alias("low"), F.max("known").alias("high"),

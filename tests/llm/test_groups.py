@@ -76,6 +76,12 @@ def test_copies_that_resemble_only_their_original_join_it(spark):
     assert {r.doc_id: r.component_id for r in found} == components(texts, linked) == dict.fromkeys(texts, 0)
 
 
+def test_short_texts_with_one_more_word_are_found(spark):
+    texts = [" ".join(f"word{k}x{i}" for i in range(8 + more)) for k in range(400) for more in range(2)]
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((8, 16))
