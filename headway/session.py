@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,7 +68,11 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str):
+# Where this process has written the tables that ``materialize`` returned.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder below the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several branches of a job: the
@@ -77,4 +82,13 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = job_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned, once nothing reads them any more."""
+    for df in stored:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(df))
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
