@@ -35,8 +35,8 @@ LEAST = 10
 SUBSUMED_PERCENT = 50
 TOP = 2000
 # Bytes of text that are counted at a time, and for which the merged stripes get one more place to go.
-BATCH_BYTES = 16 << 20
-MERGE_BYTES = 8 << 20
+BATCH_BYTES = 8 << 20
+MERGE_BYTES = 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STRIPES = pa.schema([("lang", pa.string()), ("prefix", pa.large_string()), ("next", pa.list_(pa.large_string())),
                      ("n", pa.list_(pa.int64()))])
