@@ -95,8 +95,10 @@ def propagated(cells: DataFrame, quotas: list[int]) -> DataFrame:
 def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``, its place there from 0. Column ``row`` numbers the rows, rows of equal ``group`` are neighbours.
 
-    The shards' numbers of rows are at most one apart.
+    The shards' numbers of rows are at most one apart. Columns of ``rows`` called ``shard`` or ``slot`` are dropped.
     """
+    others = [c for c in rows.columns if c not in ("row", "group", "shard", "slot")]
+    rows = rows.select("row", "group", F.struct(*others).alias("others") if others else F.lit(None).alias("others"))
     count = rows.count()
     quotas = [count // shards + (s < count % shards) for s in range(shards)]
     parts = PARTS + count // PART_ROWS
@@ -127,7 +129,8 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
                          F.pmod(F.xxhash64("group"), F.lit(parts)))
     filled = (free.withColumn("shard", F.size(F.filter(F.array(*map(F.lit, ends)), lambda e: e <= F.col("before"))))
               .withColumn("slot", (F.col("before") - per_shard([0, *ends], "shard") + per_shard(taken, "shard")).cast("long")))
-    return placed.where("fits").select(*rows.columns, "shard", "slot").unionByName(filled.select(*rows.columns, "shard", "slot"))
+    whole = placed.where("fits").select(*rows.columns, "shard", "slot").unionByName(filled.select(*rows.columns, "shard", "slot"))
+    return whole.select("row", "group", *(F.col("others")[c].alias(c) for c in others), "shard", "slot")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
