@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "feed_catalog",
     "fetch_envelopes",
+    "binary_envelopes",
     "parse_outcomes",
     "bucket_objects",
     "gtfs_stops",
@@ -23,6 +24,8 @@ TABLES = (
     "gtfs_calendar",
     "gtfs_calendar_dates",
     "vehicle_positions",
+    "trip_updates",
+    "service_alerts",
 )
 
 

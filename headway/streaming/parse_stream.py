@@ -22,7 +22,7 @@ OUTCOME_COLUMNS = ("file_path", "feed_type", "url", "ts", "dt", "response_code",
 
 def parse_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     valid, rejected = parsing.split_envelopes(batch)
-    outcomes = parsing.outcome_rows(batch).join(batch.select("file_path", "hour"), "file_path")
+    outcomes = parsing.outcome_rows(batch, "hour")
     write_batch(parsing.vendor_records(valid).select(*parsing.RECORD_COLUMNS), f"{out}/records", batch_id,
                 ["table", "dt", "hour"], fmt="json", compression="gzip")
     write_batch(outcomes, f"{out}/outcomes", batch_id, ["feed_type", "dt", "hour"])
