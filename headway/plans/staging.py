@@ -51,6 +51,19 @@ VEHICLE_SCHEMA = (
     "currentStopSequence: STRING, stopId: STRING, currentStatus: STRING, timestamp: STRING>>"
 )
 
+TRIP_UPDATE_SCHEMA = (
+    "header STRUCT<gtfsRealtimeVersion: STRING, incrementality: STRING, timestamp: STRING>, "
+    "entity STRUCT<id: STRING, tripUpdate: STRUCT<"
+    "trip: STRUCT<tripId: STRING, routeId: STRING, directionId: STRING, startTime: STRING, "
+    "startDate: STRING, scheduleRelationship: STRING>, "
+    "stopTimeUpdate: ARRAY<STRUCT<stopSequence: STRING, arrival: STRUCT<time: STRING>>>, "
+    "vehicle: STRUCT<id: STRING, label: STRING, licensePlate: STRING, wheelchairAccessible: STRING>>>"
+)
+ALERT_SCHEMA = (
+    "header STRUCT<timestamp: STRING>, entity STRUCT<id: STRING, alert: STRUCT<cause: STRING, effect: STRING, "
+    "informedEntity: ARRAY<STRUCT<routeId: STRING, stopId: STRING>>>>"
+)
+
 
 def _parsed(df: DataFrame, schema: str) -> DataFrame:
     """Common partition and key columns plus the parsed record as ``r``."""
@@ -209,6 +222,61 @@ def vehicle_positions_view(vehicle_positions: DataFrame) -> DataFrame:
     )
 
 
+def epoch_time(c: str) -> F.Column:
+    """The instant that a text of epoch seconds names."""
+    return F.timestamp_seconds(F.col(c).try_cast("bigint"))
+
+
+def trip_updates_view(trip_updates: DataFrame) -> DataFrame:
+    p = _parsed(trip_updates, TRIP_UPDATE_SCHEMA)
+    trip, vehicle = "r.entity.tripUpdate.trip", "r.entity.tripUpdate.vehicle"
+    return p.select(
+        "b64_url", "dt", "hour", "line_number",
+        F.col("r.header.gtfsRealtimeVersion").alias("gtfs_realtime_version"),
+        F.col("r.header.incrementality").alias("incrementality"),
+        epoch_time("r.header.timestamp").alias("header_ts"),
+        F.col(f"{trip}.tripId").alias("trip_id"),
+        F.col(f"{trip}.routeId").alias("route_id"),
+        F.col(f"{trip}.directionId").try_cast("int").alias("direction_id"),
+        F.col(f"{trip}.startDate").alias("start_date"),
+        F.col(f"{trip}.startTime").alias("start_time"),
+        F.col(f"{trip}.scheduleRelationship").alias("schedule_relationship"),
+        F.col(f"{vehicle}.id").alias("vehicle_id"),
+        F.col(f"{vehicle}.label").alias("vehicle_label"),
+        F.col(f"{vehicle}.licensePlate").alias("license_plate"),
+        F.col(f"{vehicle}.wheelchairAccessible").alias("wheelchair_accessible"),
+    )
+
+
+def stage_trip_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trip updates, one row per parsed entity; the updates of single stops stay packed."""
+    return trip_updates_view(read_table(spark, root, "trip_updates"))
+
+
+def predicted_arrivals(trip_updates: DataFrame) -> DataFrame:
+    """Every arrival that a trip update predicts, once per message however often that was served or stored."""
+    p = _parsed(trip_updates, TRIP_UPDATE_SCHEMA).select(
+        "b64_url", epoch_time("r.header.timestamp").alias("predicted_at"), F.col("r.entity.id").alias("entity_id"),
+        F.col("r.entity.tripUpdate.trip.tripId").alias("trip_id"),
+        F.try_to_date(F.col("r.entity.tripUpdate.trip.startDate"), "yyyyMMdd").alias("service_date"),
+        F.explode("r.entity.tripUpdate.stopTimeUpdate").alias("stop"),
+    )
+    return p.select(
+        "b64_url", "predicted_at", "entity_id", "trip_id", "service_date",
+        F.col("stop.stopSequence").try_cast("int").alias("stop_sequence"), epoch_time("stop.arrival.time").alias("predicted_arrival"),
+    ).filter(F.col("predicted_arrival").isNotNull()).distinct()
+
+
+def alerts_view(service_alerts: DataFrame) -> DataFrame:
+    p = _parsed(service_alerts, ALERT_SCHEMA)
+    informed = "r.entity.alert.informedEntity"  # a field of a list of structs is the list of its values
+    return p.select(
+        "b64_url", F.col("r.entity.id").alias("alert_id"), epoch_time("r.header.timestamp").alias("header_ts"),
+        F.col("r.entity.alert.cause").alias("cause"), F.col("r.entity.alert.effect").alias("effect"),
+        *(F.coalesce(F.array_compact(f"{informed}.{c}"), F.array()).alias(name) for name, c in (("route_ids", "routeId"), ("stop_ids", "stopId"))),
+    )
+
+
 def stage_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
     """Typed vehicle-position pings, one row per parsed entity."""
     return vehicle_positions_view(read_table(spark, root, "vehicle_positions"))
