@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators.checks import report_repeated_keys
 from headway.plans.staging import WEEKDAYS, calendar_dates_view, calendar_view
 from headway.plans.versions import feed_versions, join_key, versions_with_snapshot
 from headway.sources.tables import read_table
@@ -113,9 +114,10 @@ def service_dates(versions: DataFrame, calendar: DataFrame, calendar_dates: Data
 
 
 def service_by_date(spark: SparkSession, root: str) -> DataFrame:
-    """Active service per calendar date and schedule feed version."""
-    return service_dates(
+    """Active service per calendar date and schedule feed version. Repeated services of a feed's date are reported in the log."""
+    found = service_dates(
         feed_versions(read_table(spark, root, "parse_outcomes")),
         calendar_view(read_table(spark, root, "gtfs_calendar")),
         calendar_dates_view(read_table(spark, root, "gtfs_calendar_dates")),
     )
+    return report_repeated_keys(found, ["service_id", "service_date", "b64_url"], "service_by_date")

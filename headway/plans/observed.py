@@ -96,6 +96,21 @@ def match_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips:
     row-wise UDF (the form a streaming query can use). A ping whose trip is not in
     the schedule keeps its own columns, with every schedule column null.
     """
+    p = scheduled_pings(pings, feed_map, vdates, trips)
+    if grouped:
+        return locate_by_shape_day(materialize(p, "matched_pings"), lines)
+    ln = lines.select(
+        F.col("_fkey").alias("_lkey"), F.col("_snapshot_dt").alias("_ldt"), F.col("shape_id").alias("_lshape"),
+        "lons", "lats",
+    )
+    p = p.join(
+        ln, (p["_vkey"] == ln["_lkey"]) & (p["_vdt"] == ln["_ldt"]) & (p["shape_id"] == ln["_lshape"]), "left"
+    ).withColumn("pct", locate_on_line("longitude", "latitude", "lons", "lats"))
+    return p.select(*MATCHED_COLUMNS)
+
+
+def scheduled_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each deduplicated ping with a trip, beside its trip's shape and route in the schedule version of its service date."""
     p = pings.filter(F.col("trip_id").isNotNull()).withColumn("_rtkey", join_key("b64_url"))
     p = p.join(feed_map, "_rtkey", "left").drop("_rtkey")
     vd = vdates.select(
@@ -109,17 +124,7 @@ def match_pings(pings: DataFrame, feed_map: DataFrame, vdates: DataFrame, trips:
     )
     known = F.col("_ttrip").isNotNull()
     p = p.withColumns({c: F.when(known, F.col(c)) for c in ("schedule_b64_url", "valid_from", "_vkey", "_vdt")})
-    p = p.drop("_tkey", "_tdt", "_ttrip")
-    if not grouped:
-        ln = lines.select(
-            F.col("_fkey").alias("_lkey"), F.col("_snapshot_dt").alias("_ldt"), F.col("shape_id").alias("_lshape"),
-            "lons", "lats",
-        )
-        p = p.join(
-            ln, (p["_vkey"] == ln["_lkey"]) & (p["_vdt"] == ln["_ldt"]) & (p["shape_id"] == ln["_lshape"]), "left"
-        ).withColumn("pct", locate_on_line("longitude", "latitude", "lons", "lats"))
-        return p.select(*MATCHED_COLUMNS)
-    return locate_by_shape_day(materialize(p, "matched_pings"), lines)
+    return p.drop("_tkey", "_tdt", "_ttrip")
 
 
 MATCHED_COLUMNS = (
@@ -186,7 +191,7 @@ class Inputs:
         outcomes = read_table(spark, root, "parse_outcomes")
         self.versions = materialize(feed_versions(outcomes), "schedule_feed_versions")
         self.collection_dates = outcomes.select(F.col("dt").alias("service_date")).distinct()
-        # A ping's local service date is its fetch day or the day before.
+        # The service dates of pings that are reported within a day. Batch jobs take the dates from the pings themselves.
         self.candidate_dates = self.collection_dates.select(
             F.explode(F.array("service_date", F.date_sub("service_date", 1))).alias("service_date")
         ).distinct()
@@ -202,9 +207,17 @@ class Inputs:
         self.stop_times = stop_times_view(read_table(spark, root, "gtfs_stop_times"))
         self.stops = stops_view(read_table(spark, root, "gtfs_stops"))
         self._stored_arrivals: DataFrame | None = None
+        self._stored_pings: DataFrame | None = None
+
+    def matched_pings(self) -> DataFrame:
+        """The pings beside their scheduled trips, computed once into a table."""
+        if self._stored_pings is None:
+            found = scheduled_pings(self.pings, self.feed_map, version_dates(self.versions), self.trips)
+            self._stored_pings = materialize(found, "matched_pings")
+        return self._stored_pings
 
     def shape_times(self) -> DataFrame:
-        return match_pings(self.pings, self.feed_map, version_dates(self.versions), self.trips, self.lines)
+        return locate_by_shape_day(self.matched_pings(), self.lines)
 
     def scheduled_stops(self, dates: DataFrame) -> DataFrame:
         dated = trips_on_dates(self.service, self.versions, self.trips, dates)
@@ -216,7 +229,8 @@ class Inputs:
             if self._stored_arrivals is None:
                 self._stored_arrivals = materialize(self.stop_times_observed(), "observed_stop_times")
             return self._stored_arrivals
-        return observe_stops(self.shape_times(), self.scheduled_stops(self.candidate_dates), self.tz)
+        dates = self.matched_pings().select("service_date").distinct()
+        return observe_stops(self.shape_times(), self.scheduled_stops(dates), self.tz)
 
 
 def observed_shape_times(spark: SparkSession, root: str) -> DataFrame:
@@ -346,14 +360,15 @@ SEGMENT_COLUMNS = (
 
 
 def observed_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct consecutive observed stop pairs per trip shape and schedule version."""
-    return segments_of(Inputs(spark, root).stop_times_observed()).select(*SEGMENT_COLUMNS).distinct()
+    """Distinct consecutive observed stop pairs per trip shape."""
+    return one_version_per_segment(segments_of(Inputs(spark, root).stop_times_observed())).select(*SEGMENT_COLUMNS)
 
 
 def one_version_per_segment(segments: DataFrame) -> DataFrame:
-    """One row per distinct segment, keeping the newest schedule version that observed it."""
-    keys = list(SEGMENT_COLUMNS)
-    return segments.groupBy(*keys).agg(F.max("valid_from").alias("valid_from"))
+    """One row per distinct segment, with the newest schedule version that observed it and the name that it had there."""
+    keys = [c for c in SEGMENT_COLUMNS if c != "segment_name"]
+    newest = F.max(F.struct("valid_from", "segment_name"))
+    return segments.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*").select(*SEGMENT_COLUMNS, "valid_from")
 
 
 def segment_lines(segments: DataFrame, lines: DataFrame) -> DataFrame:

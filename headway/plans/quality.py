@@ -12,17 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from headway.operators.checks import unique_violations
 from headway.plans import calendar, schedule, versions
 from headway.sources.tables import read_table
 
 SCHEDULE_FEED_TYPE = "gtfs_schedule"
 
 
-def unique_violations(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
-    """Key combinations occurring more than once, with their count."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1)
-
-
 def range_overlaps(df: DataFrame, partition: Sequence[str], lo: str, hi: str,
                    carry: Sequence[str] = ()) -> DataFrame:
     """Rows whose [lo, hi) range is empty or runs past the next row's start (gaps allowed).

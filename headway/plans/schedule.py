@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from headway.functions.encoding import surrogate_key, timestamp_text
 from headway.functions.geo import haversine_m, locate_on_line
 from headway.functions.timefn import add_seconds_ntz
+from headway.operators.checks import report_repeated_keys
 from headway.plans.calendar import service_dates
 from headway.plans.staging import (
     calendar_dates_view, calendar_view, shapes_view, stop_times_view, stops_view, trips_with_routes,
@@ -152,8 +153,9 @@ def scheduled_trips_full(spark: SparkSession, root: str, service_dates_list: Seq
 
 
 def scheduled_trips(spark: SparkSession, root: str, service_dates_list: Sequence | None = None) -> DataFrame:
-    """Trips scheduled on each chosen service date (default: every collection date)."""
-    return scheduled_trips_full(spark, root, service_dates_list).select(*SCHEDULED_TRIP_COLUMNS)
+    """Trips scheduled on each chosen service date (default: every collection date). Repeated trips of a feed's date are reported in the log."""
+    found = scheduled_trips_full(spark, root, service_dates_list).select(*SCHEDULED_TRIP_COLUMNS)
+    return report_repeated_keys(found, ["service_date", "trip_id", "b64_url"], "scheduled_trips")
 
 
 def first_stop_per_key(stops: DataFrame) -> DataFrame:

@@ -263,7 +263,7 @@ def predicted_arrivals(trip_updates: DataFrame) -> DataFrame:
     )
     return p.select(
         "b64_url", "predicted_at", "entity_id", "trip_id", "service_date",
-        F.col("stop.stopSequence").try_cast("int").alias("stop_sequence"), epoch_time("stop.arrival.time").alias("predicted_arrival"),
+        F.col("stop.stopSequence").alias("stop_sequence"), epoch_time("stop.arrival.time").alias("predicted_arrival"),
     ).filter(F.col("predicted_arrival").isNotNull()).distinct()
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from headway.plans.staging import vehicle_positions_view
 from headway.sources.tables import table_path
-from headway.session import resumed_folder
-from headway.streaming.runner import file_stream, run_available, write_batch
+from headway.streaming.runner import file_stream, run_available, source_folder, write_batch
 
 REPORT_KEY = ("b64_url", "vehicle_id", "vehicle_ts", "trip_id", "latitude", "longitude")
 
@@ -41,6 +40,6 @@ def read_reports(spark: SparkSession, out: str) -> DataFrame:
 def vehicle_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Count the vehicle positions that arrived since the last call; returns all distinct reports."""
     source = table_path(root, "vehicle_positions")
-    out = resumed_folder(spark, "vehicle_dedup_stream", source)
+    out = source_folder(spark, "vehicle_dedup_stream", source)
     start_dedup_stream(spark, source, out)
     return read_reports(spark, out)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.session import resumed_folder
+
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream, with the schema of the files already there.
@@ -24,6 +26,18 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def source_folder(spark: SparkSession, job: str, path: str) -> str:
+    """The folder where runs of ``job`` on the source at ``path`` go on from one another.
+
+    A folder that new files land in is one source for good. A table stored as a single file is a new source once it is rewritten,
+    as its old rows no longer count.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+    version = "" if status.isDirectory() else f"#{status.getLen()}#{status.getModificationTime()}"
+    return resumed_folder(spark, job, path + version)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str], fmt: str = "parquet",
                 compression: str | None = None) -> None:
     """Write one micro-batch under ``batch_id=<id>``, replacing an earlier attempt of that batch."""

@@ -26,7 +26,7 @@ from headway.functions.timefn import local_service_date
 from headway.plans import observed
 from headway.plans.staging import vehicle_positions_view
 from headway.sources.tables import table_path
-from headway.session import job_folder
+from headway.session import job_folder, materialize
 from headway.streaming.runner import file_stream, run_available, write_batch
 
 LATENESS = "3 hours"
@@ -90,7 +90,7 @@ def start_trip_stream(spark: SparkSession, root: str, source: str, out: str,
     )
     located = observed.match_pings(pings, inputs.feed_map, observed.version_dates(inputs.versions),
                                    inputs.trips, inputs.lines, grouped=False)
-    stops = inputs.scheduled_stops(inputs.collection_dates)
+    stops = materialize(inputs.scheduled_stops(inputs.candidate_dates), "stops-to-pass")  # once, for all micro-batches
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = observed.match_intervals(batch, stops, inputs.tz)

@@ -47,9 +47,9 @@ def test_prediction_errors_by_lead_time(spark):
         (at(8), update("unseen", (1, at(9)))),
     ]))
     feeds = spark.createDataFrame([("ZmVlZA", "S")], "_rtkey string, schedule_b64_url string")
-    observed = spark.createDataFrame([("S", DAY, "a", 1, at(10)), ("S", DAY, "a", 1, at(11)), ("S", DAY, "a", 2, at(20)), ("S", NEXT, "a", 9, at(50)),
-                                      ("T", DAY, "a", 9, at(50))],
-                                     "schedule_b64_url string, service_date date, trip_id string, stop_sequence int, observed_arrival timestamp")
+    observed = spark.createDataFrame([("S", DAY, "a", "1", at(10)), ("S", DAY, "a", "1", at(11)), ("S", DAY, "a", "2", at(20)),
+                                      ("S", NEXT, "a", "9", at(50)), ("T", DAY, "a", "9", at(50))],
+                                     "schedule_b64_url string, service_date date, trip_id string, stop_sequence string, observed_arrival timestamp")
     found = {r.lead_minutes: (r.schedule_b64_url, r.predictions, r.mean_error_s, r.mean_abs_error_s)
              for r in riders.accuracy_by_lead(predictions, feeds, observed).collect()}
     # Stop 1: exact 10 minutes ahead, 60 s early 2 minutes ahead. Stop 2: 30 s late 20 minutes ahead, 60 s early 12 minutes ahead.

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from headway.plans import parsing
@@ -37,8 +38,13 @@ def test_parse_stream_restart_equals_batch(spark, small_root, tmp_path):
     want = parsing.parse_outcome_rows(spark, small_root)
     assert got.count() == want.count() == got.select("file_path").distinct().count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
-    records = spark.read.json(f"{out}/records")
-    assert records.count() == parsing.parse_vendor_hour(spark, small_root).count()
+    want = parsing.parse_vendor_hour(spark, small_root).count()
+    assert parse_stream.read_records(spark, out).count() == want
+    # An envelope that is delivered again replaces its outcome and records.
+    os.link(files[0], os.path.join(source, "again.parquet"))
+    parse_stream.start_parse_stream(spark, source, out)
+    assert parse_stream.read_outcomes(spark, out).count() == got.count()
+    assert parse_stream.read_records(spark, out).count() == want
 
 
 def test_dedup_stream_equals_batch_distinct(spark, small_root, tmp_path):
@@ -86,3 +92,14 @@ def test_next_call_takes_only_new_files(spark, small_root, tmp_path):
     out = resumed_folder(spark, "hourly_parse_stream", str(folder))
     batches = spark.read.parquet(f"{out}/outcomes").groupBy("batch_id").count().collect()
     assert len(batches) == 2 and sum(r["count"] for r in batches) == whole
+
+
+def test_rewritten_table_starts_anew(spark, small_root, tmp_path):
+    """A table stored as one file is read again when it is rewritten under the same name."""
+    file = tmp_path / "vehicle_positions.parquet"
+    whole = pq.read_table(f"{small_root}/vehicle_positions.parquet")
+    for rows in (whole.slice(0, 50), whole.slice(50, 20)):
+        pq.write_table(rows, file)
+        found = dedup_stream.vehicle_dedup_stream(spark, str(tmp_path)).agg(F.sum("fetch_count")).first()[0]
+        assert found == len(rows)
+        assert dedup_stream.vehicle_dedup_stream(spark, str(tmp_path)).agg(F.sum("fetch_count")).first()[0] == found
