@@ -2,7 +2,8 @@
 
 No match of the split pattern reaches from a character that is not white space into white
 space after it, so a long text may be cut before such a space without changing its ids:
-each part is then encoded on its own, in bounded memory. Ids are decoded to raw bytes,
+each part is then encoded on its own, in bounded memory. A very long run of white space is one match of the
+pattern, but for its last character if text follows; it is encoded without the pattern, which could not take it in. Ids are decoded to raw bytes,
 which need not be valid UTF-8 for a part of a text.
 """
 
@@ -27,6 +28,8 @@ from headway.sources.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 1 << 18
 BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
+# Runs of the characters that the pattern takes for white space, too long for it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2000,}")
 
 
 def rank_file(name: str, folder: str | None = None) -> bytes:
@@ -35,9 +38,9 @@ def rank_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-def load_ranks(ranks: bytes) -> tiktoken.Encoding:
+def load_ranks(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("local", pat_str=PATTERN, special_tokens={},
+    return tiktoken.Encoding("local", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -55,9 +58,15 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode(bpe: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The ids of a whole text; special strings are ordinary text."""
-    return np.concatenate([bpe.encode_to_numpy(part, disallowed_special=()) for part in parts(text)])
+def encode(ranks: bytes, text: str) -> np.ndarray:
+    """The ids of a whole text by a rank file's content; special strings are ordinary text."""
+    found, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        found += [encoding(ranks).encode_to_numpy(part, disallowed_special=()) for part in parts(text[start : run.start()])]
+        start = run.end() - (run.end() < len(text))
+        one_piece = lasting("whole-piece encoding", ranks, lambda given: load_ranks(given, r"(?s:.+)"))
+        found.append(one_piece.encode_to_numpy(text[run.start() : start], disallowed_special=()))
+    return np.concatenate(found + [encoding(ranks).encode_to_numpy(part, disallowed_special=()) for part in parts(text[start:])])
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "text") -> DataFrame:
@@ -65,8 +74,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        bpe = encoding(shared.value)
-        ids = [encode(bpe, x or "") for x in batch.column(text).to_pylist()]
+        ids = [encode(shared.value, x or "") for x in batch.column(text).to_pylist()]
         ends = np.cumsum([0] + [len(x) for x in ids])
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))]
 
@@ -101,7 +109,7 @@ def round_trip(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "text
         decimals = lasting("decimal ids", bpe.max_token_value, decimal_ids)
         counts, listed, decoded = [], [], []
         for x in batch.column(text):
-            ids = encode(bpe, x.as_py() or "")
+            ids = encode(shared.value, x.as_py() or "")
             counts.append(len(ids))
             listed.append(hashlib.sha256("".join(decimals[ids].tolist())[:-1].encode()).hexdigest())
             decoded.append(hashlib.sha256(bpe.decode_bytes(ids.tolist())).hexdigest())

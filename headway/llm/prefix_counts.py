@@ -97,7 +97,6 @@ class PrefixCounter(PieceValues):
                 self.halves[made], self.made_at[made] = pair, order
         specials = [regex.escape(token["content"]) for token in loaded["added_tokens"]]
         self.special = regex.compile(f"({'|'.join(specials)})") if specials else None
-        self.longest = max(map(len, self.ids))
         self.fitting: dict[tuple[int, int], bool] = {}
         self.suffixes = SuffixTokens(self.ids)
         self.recent_pairs = np.full(1 << PAIR_BITS, -1)  # pair * 2 + whether it fits, by a hash of the pair
@@ -177,15 +176,18 @@ class PrefixCounter(PieceValues):
         """Tokens in each prefix of a piece, from the empty one on, by its length in bytes."""
         if text in self.counted:
             return self.counted[text].copy()
-        piece, counts, last = text.encode(), [0], [-1]
-        ids, fits, longest = self.ids, self.fits, self.longest
-        for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ids.get(piece[start:end])
-                if token is not None and (not start or fits(last[start], token)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+        counts, last, state = [0], [-1], 0
+        fits, follow, ending = self.fits, self.suffixes.follow.item, self.suffixes.ending.item
+        shorter, sizes = self.suffixes.shorter.item, self.suffixes.sizes.item
+        for end, byte in enumerate(text.encode(), 1):
+            state = follow(state, byte)
+            token = ending(state)
+            start = end - sizes(token)
+            while start and not fits(last[start], token):
+                token = shorter(token)
+                start = end - sizes(token)
+            counts.append(counts[start] + 1)
+            last.append(token)
         return counts
 
     def plain_counts(self, text: str) -> list[int]:

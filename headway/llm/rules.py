@@ -55,7 +55,9 @@ def rule_ledger(docs: DataFrame, keep: list[str], text: str = "text") -> DataFra
 
     A kept column with the name of a measurement is dropped.
     """
-    kept = [c for c in keep if c not in (*MEASURES, "failed")]
+    # Kept columns travel in a struct, apart from the names used on the way.
+    kept = ["_kept"]
+    docs = docs.withColumn("_kept", F.struct(*(c for c in keep if c not in (*MEASURES, "failed"))))
     body = F.coalesce(F.col(text), F.lit(""))
     # Arrays that several measurements use are columns of their own, so that each is built once per row.
     split = docs.select(
@@ -90,7 +92,7 @@ def rule_ledger(docs: DataFrame, keep: list[str], text: str = "text") -> DataFra
                  F.lit(0))
     # Spark moves no filter below a generator; moved further, it would measure each text again, many times over.
     row = F.struct(*MEASURES, failed.cast("long").alias("failed"))
-    return measured.select(*kept, F.inline(F.array(row)))
+    return measured.select("_kept.*", F.inline(F.array(row)))
 
 
 def apply_policy(ledger: DataFrame, policy: str = CURRENT) -> DataFrame:

@@ -9,8 +9,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from headway.llm import byte_bpe, context_mixing, language, packing, rules, toxicity
 from headway.llm.tokens import tokenizer_file
 
@@ -194,3 +196,32 @@ def test_shuffled_words_score_lower(spark):
     docs = spark.createDataFrame(list(enumerate(texts + shuffled)), "doc_id int, text string")
     score = {r.doc_id: r.score for r in context_mixing.score_texts(docs, docs.where("doc_id < 50"), ["doc_id"]).collect()}
     assert all(score[k] > score[k + 10] + 5 for k in range(50, 60))
+
+
+def test_long_white_space_is_encoded():
+    ranks = byte_bpe.rank_file("byte_bpe_multi_50k.tiktoken")
+    library = byte_bpe.encoding(ranks)
+    for text in (" " * 2500 + "a", "x" + "\n" * 2100, "a" + " \t" * 1200 + "1" + "　" * 2000 + " é", " " * 1999 + "."):
+        assert byte_bpe.encode(ranks, text).tolist() == library.encode_ordinary(text)
+    for text in (" " * 1_000_000 + "x", "a" * 1_000_000):  # the first is too long for the library's pattern
+        assert library.decode_bytes(byte_bpe.encode(ranks, text).tolist()).decode() == text
+
+
+def test_kept_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b", "kept", 7)], "n_lines int, text string, _words string, n_words int")
+    row = rules.rule_ledger(docs, ["n_lines", "_words", "n_words"]).first()
+    assert (row.n_lines, row["_words"], row.n_words) == (1, "kept", 2)
+
+
+def test_texts_in_large_scripts_are_kept(spark):
+    """Made-up texts: one language of a few letters, one of thousands of characters, and noise in a script of neither."""
+    rng = random.Random(5)
+    latin = [" ".join(rng.choices(["the", "house", "and", "garden", "is", "old"], k=60)) for _ in range(40)]
+    large = ["".join(chr(0x4E00 + int(rng.paretovariate(0.5)) % 4000) for _ in range(200)) for _ in range(40)]
+    rows = [(k, text, lang) for k, (text, lang) in enumerate([(t, "en") for t in latin] + [(t, "zh") for t in large])]
+    noise = [(900, "กขฃ" * 40, None), (901, "123 456", None), (902, None, None)]
+    docs = spark.createDataFrame([(*r, "made up", 0) for r in rows + noise], "doc_id long, text string, lang string, source string, n_chars int")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {k for k, *_ in rows}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(rows) + 1

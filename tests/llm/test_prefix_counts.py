@@ -49,3 +49,9 @@ def test_stored_counts_start_at_the_empty_prefix(spark, definition):
     docs = spark.createDataFrame([(1, "hello world"), (2, None)], "doc_id int, text string")
     found = {r.doc_id: r.token_counts for r in prefix_token_counts(docs, definition, ["doc_id"]).collect()}
     assert found[2] == [0] and found[1][0] == 0 and len(found[1]) == 12 and found[1][-1] == 2
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "x", "ab" * 500_000, "é" * 1500 + "\n" * 1500])
+def test_long_unbroken_texts_are_counted(definition, text):
+    counts, _ = PrefixCounter(definition).count(pa.array([text]))
+    assert counts[-1] == len(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)
