@@ -3,7 +3,7 @@
 Each round links every node's larger neighbours to its smallest one, then every
 node and its smaller neighbours to the smallest of them, until each node points
 straight at the smallest node of its component. Rounds grow with the logarithm of
-the component sizes; each is written to the shared checkpoint folder.
+the component sizes; each is written to the shared checkpoint folder in place of the one before.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.session import materialize
+from headway.session import discard, materialize
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -37,4 +37,5 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         small = large.join(low, "node").select(
             F.inline(F.array(F.struct(F.col("node"), F.col("m").alias("component")),
                              F.struct(F.col("component").alias("node"), F.col("m").alias("component")))))
-        edges = materialize(small.where("node != component").distinct(), "links")
+        before, edges = edges, materialize(small.where("node != component").distinct(), "links")
+        discard(before)

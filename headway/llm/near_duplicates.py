@@ -8,7 +8,8 @@ near-copies meet in at least one. Short texts, of which one shingle more changes
 also meet by single shingles: those with the smallest hashes, so many that two similar texts share one.
 
 Documents that share a sketch are first compared with two leaders, drawn anew for each
-sketch, which joins most copies at little cost. Sketch groups that this leaves in several
+sketch, which joins most copies at little cost. This goes a few sketches at a time, so that later comparisons
+pass over what is joined already. Sketch groups that this leaves in several
 components are then compared in full: in blocks of bounded size, each a task of its own, which
 pass over pairs that are in one component already and return component roots, never pairs. A
 comparison aligns the two shingle sequences within the band that a sufficient similarity
@@ -35,13 +36,15 @@ from pyspark.sql import functions as F
 
 from headway.llm.batches import annotate, split_by_bytes
 from headway.llm.components import connected_components
-from headway.session import materialize
+from headway.session import discard, materialize
 from headway.sources.tables import table_path
 
 WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SAMPLED = 4
+# How many sketches have been gone through after each round of comparisons with leaders; single shingles come last.
+ROUNDS = (1, 4, SKETCHES + 1)
 # Texts of up to so many shingles also meet by single ones.
 FEW_SHINGLES = 20
 # A block compares two parts of a sketch group; each part has about so many texts and bytes of text at most.
@@ -174,15 +177,38 @@ def reached_places(hashes: np.ndarray, ends: np.ndarray, known: np.ndarray, part
     return root
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of ids that share a sketch, of which one is a leader of that sketch."""
-    entries = sketch_entries(classes, "id")
-    leaders = (entries.groupBy("k", "sketch")
+def shared_sketches(classes: DataFrame) -> DataFrame:
+    """``sketch_entries`` of the sketches that several texts have, each with its two leaders, ``first`` and ``last``."""
+    leaders = (sketch_entries(classes, "id").groupBy("k", "sketch")
                .agg(F.min_by("id", F.xxhash64("id", "k")).alias("first"), F.max_by("id", F.xxhash64("id", "k")).alias("last"))
                .where("first != last"))
-    return (entries.join(leaders, ["k", "sketch"])
-            .select("id", F.explode(F.array("first", "last")).alias("leader")).where("id != leader")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+    return sketch_entries(classes, "id", "size").join(leaders, ["k", "sketch"])
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of ids that share a sketch, of which one is a leader of that sketch, and the first such sketch ``k``."""
+    return (shared.select("id", "k", F.explode(F.array("first", "last")).alias("leader")).where("id != leader")
+            .groupBy(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).agg(F.min("k").alias("k")))
+
+
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose ends are in different components."""
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
+def led_components(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The components of the links among candidate pairs, found round by round."""
+    groups, start = None, 0
+    for end in ROUNDS:
+        new = pairs.where(F.col("k").between(start, end - 1)).select("a", "b")
+        links = aligned_links(new if groups is None else apart(new, groups), texts)
+        found = connected_components(links if groups is None else links.unionAll(groups), "a", "b")
+        if groups is not None:
+            discard(groups)
+        groups, start = found, end
+    return groups
 
 
 def aligned_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -203,10 +229,10 @@ def aligned_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(align, pairs.select("a", "b").schema)
 
 
-def remaining_links(classes: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+def remaining_links(shared: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``id`` - ``root`` that join the components ``groups`` wherever texts that share a sketch align well enough."""
-    named = classes.join(groups, classes["id"] == groups["node"], "left").withColumn("known", F.coalesce("component", "id"))
-    members = materialize(sketch_entries(named, "id", "size", "known"), "sketch-members")
+    members = materialize(shared.join(groups, shared["id"] == groups["node"], "left").select(
+        "id", "size", "k", "sketch", F.coalesce("component", "id").alias("known")), "sketch-members")
     # In groups of up to three, the leaders' comparisons are all there are. Of groups with the same members, one is enough.
     split = (members.groupBy("k", "sketch")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.min("known").alias("low"), F.max("known").alias("high"),
@@ -225,7 +251,7 @@ def remaining_links(classes: DataFrame, groups: DataFrame, texts: DataFrame) ->
         ids = group["id"].to_numpy()
         return pd.DataFrame({"id": ids, "root": ids[root]})[root != np.arange(len(root))]
 
-    kind = classes.schema["id"].dataType.simpleString()
+    kind = shared.schema["id"].dataType.simpleString()
     return blocks.join(texts, "id").groupBy("k", "sketch", "low", "high").applyInPandas(compare, f"id {kind}, root {kind}")
 
 
@@ -245,15 +271,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = materialize(
         sketched.where(F.col("sketches").isNotNull() & F.col(key).isNotNull())
         .groupBy("digest").agg(F.min(key).alias("id"), F.first("sketches").alias("sketches"), F.first("size").alias("size")), "text-classes")
-    pairs = materialize(candidate_pairs(classes), "candidate-pairs")
+    shared = materialize(shared_sketches(classes), "shared-sketches")
+    pairs = materialize(candidate_pairs(shared), "candidate-pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
     texts = docs.select(key, text).join(compared, key, "left_semi").select(F.col(key).alias("id"), F.col(text).alias("text"))
     texts = materialize(texts.dropDuplicates(["id"]), "compared-texts")
-    led = connected_components(aligned_links(pairs, texts), "a", "b")
-    groups = connected_components(led.unionAll(remaining_links(classes, led, texts)), "node", "component")
+    led = led_components(pairs, texts)
+    groups = connected_components(led.unionAll(remaining_links(shared, led, texts)), "node", "component")
     named = materialize(
         classes.join(groups, classes["id"] == groups["node"], "left")
         .select("digest", F.coalesce("component", "id").alias("component_id")), "near-duplicate-groups")
+    discard(classes, shared, pairs, texts, led, groups)
     found = sketched.select(key, F.when(F.col("sketches").isNotNull(), F.col("digest")).alias("digest"))
     component = F.when(F.col(key).isNotNull(), F.coalesce("component_id", key))
     return (found.join(named, "digest", "left")
