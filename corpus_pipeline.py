@@ -16,15 +16,22 @@ from headway.session import materialize
 from headway.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-# Least share of a text's letter trigrams that its language must contain.
+# Least part of its language's usual score that a text must reach. Where a language has thousands of characters, texts usually score low.
 KNOWN_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter, and texts that read like none of the corpus's languages."""
+    """Drop texts without a letter, and texts that read like none of the corpus's languages.
+
+    What a language's texts usually score is the median of its labelled documents. Without any labels, all texts with a letter stay.
+    """
     filters = language.learn_filters(docs)
-    found = language.identify_languages(docs, filters, COLUMNS)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= KNOWN_SHARE)).select(COLUMNS)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = materialize(language.identify_languages(docs, filters, COLUMNS), "identified-documents")
+    usual = found.where("lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("score", 0.5).alias("usual"))
+    known = found.where(F.col("lang_pred") != language.UNDETERMINED).join(F.broadcast(usual), "lang_pred", "left")  # a row per language
+    return known.where(F.col("score") >= KNOWN_SHARE * F.coalesce("usual", F.lit(1.0))).select(COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,16 +40,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id.
+    """Keep one document of each group of near-duplicates: the first one as the table is read.
 
     Rows are told apart by a number of their own, since ids may be missing or occur more than once.
     """
     numbered = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
-    groups = near_duplicates.near_duplicate_groups(numbered, "row").select("row", "component_id")
-    members = materialize(numbered.select("row", "doc_id").join(groups, "row"), "group-members")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
-    kept = members.groupBy("component_id").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    dropped = members.join(kept, "component_id").where("row != first").select("row")
+    dropped = near_duplicates.near_duplicate_groups(numbered, "row").where("NOT kept").select("row")
     return numbered.join(dropped, "row", "left_anti").select(COLUMNS)
 
 
