@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.encoding import b64_standard
 from headway.plans.observed import Inputs, realtime_to_schedule
 from headway.plans.schedule import scheduled_trips
 from headway.plans.staging import alerts_view, predicted_arrivals
