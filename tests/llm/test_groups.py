@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from headway.llm.components import connected_components
 from headway.llm.near_duplicates import near_duplicate_groups
-from headway.llm.vector_links import vector_links
+from headway.llm.vector_links import open_pairs, sign_codes, vector_links
 
 
 def labelled_shingles(text):
@@ -113,3 +113,22 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
                                  "doc_id long, text string, lang string, source string, n_chars int")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, unnamed), (1, copied), (2, unique), (3, other)]
+
+
+def test_repeated_keys_keep_their_own_links(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (7, [0.01, 1.0]), (3, [1.0, 0.01]), (3, [1.0, 0.01]), (None, [1.0, 0.0])]
+    found = vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, 0, True), (3, 2, 3, True), (3, 2, 3, True), (5, 1, 5, True), (5, 2, 3, False), (7, 1, 5, False)]
+
+
+def test_codes_leave_every_linked_pair_open_and_few_others():
+    rng = np.random.default_rng(3)
+    unit = rng.standard_normal((1000, 48))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    across = rng.standard_normal(unit.shape)
+    across -= (across * unit).sum(axis=1)[:, None] * unit
+    across /= np.linalg.norm(across, axis=1)[:, None]
+    close = 0.901 * unit + np.sqrt(1 - 0.901**2) * across
+    i, j = open_pairs(*sign_codes(np.concatenate([unit, close])), 48, np.arange(1000), np.arange(1000, 2000))
+    assert (j - i == 1000).sum() >= 998 and len(i) < 1100
