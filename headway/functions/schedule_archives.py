@@ -23,7 +23,7 @@ class Schedule:
     """A zipped schedule whose members can all be read; anything else raises ``ValueError``.
 
     ``digest`` is the md5 of the members' md5 digests in the archive's order, so it tells whether any content changed, however
-    it was compressed. ``unknown`` names the members outside the published format.
+    it was compressed. ``members`` has each one's own digest by name. ``unknown`` names the members outside the published format.
     """
 
     def __init__(self, body: bytes):
@@ -35,6 +35,9 @@ class Schedule:
         except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError) as error:
             raise ValueError(f"unreadable zip: {error}") from error
         self.digest = hashlib.md5(b"".join(digests)).hexdigest()
+        self.members: dict[str, str] = {}
+        for name, digest in zip(names, digests, strict=True):  # a name that occurs again adds its digest
+            self.members[name] = self.members.get(name, "") + digest.hex()
         self.unknown = [name for name in names if name not in known]
         self.tables = {name: f"gtfs_schedule__{known[name]}_txt" for name in names if name in known}
 
