@@ -9,6 +9,7 @@ from headway.operators.relational import null_safe_join
 from headway.plans.observed import dedup_pings
 from headway.plans.parsing import OUTAGES_SCHEMA, decoded_envelopes, with_outcome
 from headway.plans.staging import vehicle_positions_view
+from headway.session import spread
 from headway.sources.tables import read_table
 
 ELEVATOR = ["line", "station", "elevator"]
@@ -77,11 +78,12 @@ def with_likely_trips(pings: DataFrame) -> DataFrame:
     """Reports without a trip take the one that their vehicle named last before and first after, if both agree.
 
     An instant with reports of several trips decides nothing. ``imputed`` marks rows whose trip no report named.
+    Reports without a vehicle take no trip; they are grouped by instant, as all of a day would be too many.
     """
-    vehicle = ["b64_url", "service_date", "vehicle_id"]
-    found = [*vehicle, "vehicle_ts", "latitude", "longitude", "trip_id"]
+    found = ["b64_url", "service_date", "vehicle_id", "vehicle_ts", "latitude", "longitude", "trip_id"]
+    vehicle = ["b64_url", "service_date", "vehicle_id", "unknown_at"]
     at_once = Window.partitionBy(*vehicle, "vehicle_ts")
-    named = F.when(F.max("trip_id").over(at_once).isNotNull(),
+    named = F.when(F.col("vehicle_id").isNotNull() & F.max("trip_id").over(at_once).isNotNull(),
                    F.struct(F.min("trip_id").over(at_once).alias("low"), F.max("trip_id").over(at_once).alias("high")))
 
     def nearest(order: Column) -> Column:
@@ -90,12 +92,11 @@ def with_likely_trips(pings: DataFrame) -> DataFrame:
 
     before, after = F.col("before"), F.col("after")
     agreed = F.when((before["low"] == before["high"]) & (before == after), before["low"])
-    known = pings.where(F.col("vehicle_id").isNotNull()).select(*found).withColumn("named", named)
+    grouped = spread(pings.select(*found, F.when(F.col("vehicle_id").isNull(), F.col("vehicle_ts")).alias("unknown_at")), *vehicle)
     likely = (
-        known.withColumns({"before": nearest(F.col("vehicle_ts").asc()), "after": nearest(F.col("vehicle_ts").desc())})
-        .select(*found[:-1], F.coalesce("trip_id", agreed).alias("trip_id"), (F.col("trip_id").isNull() & agreed.isNotNull()).alias("imputed")))
-    unknown = pings.where(F.col("vehicle_id").isNull()).select(*found, F.lit(False).alias("imputed"))
-    return likely.unionByName(unknown).groupBy(*found).agg(F.coalesce(F.bool_and("imputed"), F.lit(False)).alias("imputed"))
+        grouped.withColumn("named", named).withColumns({"before": nearest(F.col("vehicle_ts").asc()), "after": nearest(F.col("vehicle_ts").desc())})
+        .select(*found[:-1], "unknown_at", F.coalesce("trip_id", agreed).alias("trip_id"), (F.col("trip_id").isNull() & agreed.isNotNull()).alias("imputed")))
+    return likely.groupBy(*found, "unknown_at").agg(F.coalesce(F.bool_and("imputed"), F.lit(False)).alias("imputed")).drop("unknown_at")
 
 
 def impute_trip_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -80,3 +80,7 @@ def test_likely_trips_of_made_up_reports(spark):
 def test_likely_trips_of_whole_table(spark, odd_root):
     found = [tuple(r) for r in feed_history.impute_trip_ids(spark, odd_root).collect()]
     assert len(found) == len(set(found)) and set(found) == likely_trips(vehicle_positions_dedup(spark, odd_root).collect())
+
+
+def test_likely_trips_are_found_in_as_many_parts_as_the_session_shuffles_into(spark, small_root):
+    assert feed_history.impute_trip_ids(spark, small_root).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
