@@ -1,5 +1,7 @@
 """Great-circle kernels against dense sampling, and their Spark wrappers."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +106,13 @@ def test_one_line_kernel_equals_row_kernel():
     grid = sphere.locate_on_one_line(plon, plat, lon, lat)
     rows = sphere.locate_fractions(plon, plat, [lon] * 200, [lat] * 200)
     assert np.array_equal(grid, rows, equal_nan=True)
+
+
+def test_many_points_on_a_long_line_take_little_memory():
+    lon = np.linspace(-75, -74, 3000)
+    tracemalloc.start()
+    found = sphere.locate_on_one_line(np.linspace(-75, -74, 500), np.full(500, 40.0), lon, np.full(3000, 40.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[[0, -1]] == pytest.approx([0, 1], abs=1e-6) and (np.diff(found) > 0).all()
+    assert peak < 50e6

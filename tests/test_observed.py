@@ -45,3 +45,8 @@ def test_punctuality_classes(spark, small_root):
         expected = "early" if diff < -59 else "late" if diff > 300 else "on_time"
         assert r.punctuality == expected
         assert r.pick_label == f"{r.service_date.year}-W{r.service_date.isocalendar()[1]}"
+
+
+def test_reports_are_parsed_once(spark, small_root, capsys):
+    observed.vehicle_positions_dedup(spark, small_root).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
