@@ -3,7 +3,7 @@
 Pings stream in, repeated reports are dropped within a three-hour watermark,
 and each ping is map-matched onto its scheduled shape (stream-static joins with
 the schedule models, which are small next to the pings). A stateful operator
-keyed by (feed, service date, trip) keeps the last located ping of each trip and turns
+keyed by (feed, service date, group of trips) keeps the last located ping of each trip and turns
 every newer ping into a forward interval along the shape; each micro-batch then
 matches its intervals to the scheduled stops they pass, exactly as the batch
 job does. A trip's state expires three hours of event time after its last ping.
@@ -31,7 +31,9 @@ from headway.streaming.runner import file_stream, run_available, write_batch
 
 LATENESS = "3 hours"
 _LATENESS_MS = 3 * 3600 * 1000
-STATE_SCHEMA = "prev_pct DOUBLE, prev_ts TIMESTAMP"
+# The trips of a feed's day are advanced in so many groups: calling Python for each trip alone takes far longer than its few pings.
+TRIP_GROUPS = 64
+STATE_SCHEMA = "trip_ids ARRAY<STRING>, pcts ARRAY<DOUBLE>, times ARRAY<BIGINT>"  # times in microseconds
 INTERVAL_SCHEMA = (
     "schedule_b64_url STRING, service_date DATE, trip_id STRING, shape_id STRING, vehicle_id STRING, "
     "prev_pct DOUBLE, pct DOUBLE, prev_ts TIMESTAMP, vehicle_ts TIMESTAMP"
@@ -39,39 +41,40 @@ INTERVAL_SCHEMA = (
 _OUT_COLUMNS = [f.split()[0] for f in INTERVAL_SCHEMA.split(", ")]
 
 
-def advance_trip(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Extend one trip by its new pings, emitting forward intervals."""
+def advance_trips(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Extend each trip of a group by its new pings, emitting forward intervals."""
     if state.hasTimedOut:
         state.remove()
         return
-    pings = pd.concat(list(batches), ignore_index=True).sort_values(
-        ["vehicle_ts", "vehicle_id", "pct"], kind="mergesort")
-    prev_pct, prev_ts = state.get if state.exists else (None, None)
-    if prev_ts is not None:
-        pings = pings[pings["vehicle_ts"] > pd.Timestamp(prev_ts)]
-    if pings.empty:
-        return
-    before_pct = pings["pct"].shift(1)
-    before_ts = pings["vehicle_ts"].shift(1)
-    if prev_ts is not None:
-        before_pct.iloc[0] = prev_pct
-        before_ts.iloc[0] = pd.Timestamp(prev_ts)
-    out = pings.assign(prev_pct=before_pct, prev_ts=before_ts)
-    out = out[out["prev_pct"].notna() & (out["prev_pct"] < out["pct"])]
-    last = pings.iloc[-1]
-    last_ts = pd.Timestamp(last["vehicle_ts"])
-    state.update((float(last["pct"]), last_ts.to_pydatetime()))
-    state.setTimeoutTimestamp(int(last_ts.timestamp() * 1000) + _LATENESS_MS)
+    trip_ids, pcts, times = state.get if state.exists else ([], [], [])
+    last_pct, last_time = dict(zip(trip_ids, pcts)), dict(zip(trip_ids, times))
+    pings = pd.concat(list(batches), ignore_index=True).sort_values(["trip_id", "vehicle_ts", "vehicle_id", "pct"], kind="mergesort")
+    pings["time"] = pings["vehicle_ts"].astype("datetime64[us]").astype("int64")
+    pings = pings[~(pings["time"] <= pings["trip_id"].map(last_time).astype(float))]
+    new = ~pings["trip_id"].duplicated()
+    before_pct = pings["pct"].shift(1).where(~new, pings["trip_id"].map(last_pct).astype(float))
+    before_time = pings["time"].shift(1).where(~new, pings["trip_id"].map(last_time).astype(float))
+    out = pings.assign(prev_pct=before_pct, prev_ts=before_time)[before_pct.notna() & (before_pct < pings["pct"])]
+    newest = pings[~pings["trip_id"].duplicated(keep="last")]
+    expired = state.getCurrentWatermarkMs() - _LATENESS_MS
+    last = {trip: (last_pct[trip], time) for trip, time in last_time.items() if time // 1000 >= expired}
+    last |= dict(zip(newest["trip_id"], zip(newest["pct"].tolist(), newest["time"].tolist())))
+    if last:
+        state.update((list(last), [pct for pct, _ in last.values()], [time for _, time in last.values()]))
+        state.setTimeoutTimestamp(max(time for _, time in last.values()) // 1000 + _LATENESS_MS)
+    elif state.exists:
+        state.remove()
     if not out.empty:
-        yield out[_OUT_COLUMNS]
+        yield out.assign(prev_ts=out["prev_ts"].astype("int64").astype("datetime64[us]"))[_OUT_COLUMNS]
 
 
 def trip_intervals(located: DataFrame) -> DataFrame:
-    """Streaming forward intervals per (service date, trip) from located pings (watermarked on vehicle_ts)."""
+    """Streaming forward intervals of each (feed, service date, trip) from located pings (watermarked on vehicle_ts)."""
     return (
         located.filter(F.col("pct").isNotNull())
-        .groupBy("b64_url", "service_date", "trip_id")
-        .applyInPandasWithState(advance_trip, INTERVAL_SCHEMA, STATE_SCHEMA, "append",
+        .withColumn("trip_group", F.pmod(F.xxhash64("trip_id"), F.lit(TRIP_GROUPS)))
+        .groupBy("b64_url", "service_date", "trip_group")
+        .applyInPandasWithState(advance_trips, INTERVAL_SCHEMA, STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from headway.plans import parsing
 from headway.plans.observed import vehicle_positions_dedup
 from headway.sources.tables import read_table
 from headway.session import resumed_folder
-from headway.streaming import dedup_stream, parse_stream
+from headway.streaming import dedup_stream, parse_stream, trip_stream
 
 
 def _split_source(spark, root, table, folder, parts):
@@ -68,7 +69,6 @@ def test_dedup_stream_equals_batch_distinct(spark, small_root, tmp_path):
 
 def test_trip_stream_matches_batch_arrivals(spark, small_root, tmp_path):
     from headway.plans import observed
-    from headway.streaming import trip_stream
 
     files = _split_source(spark, small_root, "vehicle_positions", str(tmp_path), 1)
     source = str(tmp_path / "landing")
@@ -103,3 +103,31 @@ def test_rewritten_table_starts_anew(spark, small_root, tmp_path):
         found = dedup_stream.vehicle_dedup_stream(spark, str(tmp_path)).agg(F.sum("fetch_count")).first()[0]
         assert found == len(rows)
         assert dedup_stream.vehicle_dedup_stream(spark, str(tmp_path)).agg(F.sum("fetch_count")).first()[0] == found
+
+
+def test_trips_of_a_group_go_on_apart():
+    """One group holds several trips, and each goes on from its own last position in the next batch."""
+    class Held:
+        exists, hasTimedOut, get = False, False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+    def advance(*pings):
+        rows = pd.DataFrame([("feed", pd.Timestamp("2024-10-07").date(), trip, "line", "bus", "s", pct, pd.Timestamp(f"2024-10-07 12:{minute:02}"))
+                             for trip, minute, pct in pings],
+                            columns=["b64_url", "service_date", "trip_id", "vehicle_id", "schedule_b64_url", "shape_id", "pct", "vehicle_ts"])
+        found = trip_stream.advance_trips(("feed", None, 0), iter([rows]), state)
+        return [(r.trip_id, r.prev_pct, r.pct, r.prev_ts.minute, r.vehicle_ts.minute) for part in found for r in part.itertuples()]
+
+    state = Held()
+    assert advance(("a", 2, 0.3), ("b", 1, 0.5), ("a", 1, 0.1)) == [("a", 0.1, 0.3, 1, 2)]
+    assert advance(("b", 3, 0.6), ("a", 4, 0.2), ("a", 1, 0.2), ("c", 3, 0.9)) == [("b", 0.5, 0.6, 1, 3)]
+    assert advance(("a", 5, 0.4)) == [("a", 0.2, 0.4, 4, 5)]
+    assert state.timeout == pd.Timestamp("2024-10-07 15:05").timestamp() * 1000
