@@ -18,7 +18,7 @@ LEAD_MINUTES = 5
 def first_arrivals(observed: DataFrame, *columns: str) -> DataFrame:
     """The earliest observed arrival of each scheduled stop visit, with ``columns`` of its row."""
     taken = F.struct("observed_arrival", *columns)
-    return observed.groupBy(*STOP_VISIT).agg(F.min(taken).alias("first")).select(*STOP_VISIT, "first.*")
+    return observed.groupBy(*STOP_VISIT[1:], STOP_VISIT[0]).agg(F.min(taken).alias("first")).select(*STOP_VISIT, "first.*")
 
 
 def accuracy_by_lead(predictions: DataFrame, feeds: DataFrame, observed: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def accuracy_by_lead(predictions: DataFrame, feeds: DataFrame, observed: DataFra
     """
     made = (predictions.withColumn("_rtkey", join_key("b64_url")).join(feeds, "_rtkey")
             .select(*STOP_VISIT, F.unix_seconds("predicted_at").alias("made"), F.unix_seconds("predicted_arrival").alias("predicted")))
-    kept = made.join(first_arrivals(observed), STOP_VISIT).withColumn("arrived", F.unix_seconds("observed_arrival")).where("made <= arrived")
+    kept = made.join(first_arrivals(observed), [*STOP_VISIT[1:], STOP_VISIT[0]]).withColumn("arrived", F.unix_seconds("observed_arrival")).where("made <= arrived")
     error = F.col("predicted") - F.col("arrived")
     span = F.floor((F.col("arrived") - F.col("made")) / (60 * LEAD_MINUTES)) * LEAD_MINUTES
     return kept.groupBy("schedule_b64_url", span.cast("int").alias("lead_minutes")).agg(
@@ -55,7 +55,7 @@ def waits_by_stop(observed: DataFrame) -> DataFrame:
     """
     place = ["schedule_b64_url", "shape_id", "stop_id", "pick_label"]
     arrivals = first_arrivals(observed, "scheduled_arrival", "shape_id", "stop_id", "pick_label")
-    days = arrivals.groupBy(*place, "service_date").agg(
+    days = arrivals.groupBy("stop_id", "shape_id", "service_date", "pick_label", "schedule_b64_url").agg(
         *(F.sort_array(F.collect_list(F.unix_seconds(f"{kind}_arrival"))).alias(kind) for kind in ("observed", "scheduled")))
     zero = F.lit(0).cast("long")
     sums = days.select(*place, F.size(_gaps("observed")).alias("n"), *(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headway.plans.observed import Inputs
 from headway.plans.schedule import dim_shapes
 
-TRIP = ["schedule_b64_url", "service_date", "trip_id"]
+TRIP = ["trip_id", "service_date", "schedule_b64_url"]
 SEGMENT = ["schedule_b64_url", "stop_id", "next_stop_id", "pick_label", "hour_type"]
 OBSERVED = ["observed_arrival", "scheduled_arrival", "stop_id", "stop_pct", "shape_id", "valid_from", "pick_label", "hour_type"]
 

@@ -4,7 +4,10 @@ import datetime as dt
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from headway.plans import observed
+from headway.plans.staging import stop_times_view
 
 
 def test_arrivals_match_brute_force(spark, small_root):
@@ -50,3 +53,13 @@ def test_punctuality_classes(spark, small_root):
 def test_reports_are_parsed_once(spark, small_root, capsys):
     observed.vehicle_positions_dedup(spark, small_root).explain()
     assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def test_stop_times_are_parsed_once_per_row(spark):
+    """Conditions on parsed fields must not parse the records again; stop times are the largest schedule table."""
+    trip = F.to_json(F.struct(F.col("id").cast("string").alias("trip_id"), F.lit("8:05:00").alias("arrival_time")))
+    rows = spark.range(3).select(trip.alias("record"), F.struct(F.col("id").alias("line_number")).alias("metadata"), F.current_date().alias("dt"),
+                                 F.current_timestamp().alias("hour"), F.lit("feed.jsonl.gz").alias("file_name"))
+    late = stop_times_view(rows).filter("trip_id > '0' AND arrival_secs > 60")
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [(r["trip_id"], r["arrival_secs"]) for r in late.orderBy("trip_id").collect()] == [("1", 29100), ("2", 29100)]
