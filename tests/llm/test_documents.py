@@ -198,6 +198,14 @@ def test_shuffled_words_score_lower(spark):
     assert all(score[k] > score[k + 10] + 5 for k in range(50, 60))
 
 
+def test_mixing_is_learned_from_every_word(spark):
+    counts = spark.createDataFrame([(1, "0\n the", 1_500_000), (2, "0the zebra", 1)], "hash long, word string, n long")
+    contexts = context_mixing.count_contexts(counts)
+    whole, common = (context_mixing.learn_predictor(own, contexts).weights for own in (counts, counts.where("n > 1")))
+    # Every 64th set of weights is for contexts that were not seen elsewhere, as only the rare word's are.
+    assert (whole[::64] != common[::64]).any(axis=1).all()
+
+
 def test_long_white_space_is_encoded():
     ranks = byte_bpe.rank_file("byte_bpe_multi_50k.tiktoken")
     library = byte_bpe.encoding(ranks)
