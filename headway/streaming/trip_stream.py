@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from headway.functions.encoding import feed_number
 from headway.functions.timefn import local_service_date
 from headway.plans import observed
 from headway.plans.staging import vehicle_positions_view
@@ -96,7 +97,7 @@ def start_trip_stream(spark: SparkSession, root: str, source: str, out: str,
     stops = materialize(inputs.scheduled_stops(inputs.candidate_dates), "stops-to-pass")  # once, for all micro-batches
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = observed.match_intervals(batch, stops, inputs.tz)
+        arrivals = observed.match_intervals(batch.withColumn("schedule_feed", feed_number("schedule_b64_url")), stops, inputs.tz)
         write_batch(arrivals.select(*observed.OBSERVED_STOP_COLUMNS), f"{out}/arrivals", batch_id, ["service_date"])
 
     builder = trip_intervals(located).writeStream.foreachBatch(handle)

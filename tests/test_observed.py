@@ -40,6 +40,14 @@ def test_arrivals_match_brute_force(spark, small_root):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_arrivals_need_no_feed_keys_of_pings(spark, small_root):
+    inputs = observed.Inputs(spark, small_root)
+    moves = inputs.matched_moves()
+    assert {moves.schema[c].dataType.typeName() for c in ("feed", "schedule_feed", "_vkey")} == {"long"}
+    by_name = observed.observe_stops(inputs.shape_times(), inputs.scheduled_stops(inputs.candidate_dates))
+    assert sorted(map(repr, inputs.stop_times_observed().collect())) == sorted(map(repr, by_name.collect()))
+
+
 def test_punctuality_classes(spark, small_root):
     rows = observed.observed_stop_times(spark, small_root).collect()
     for r in rows:
