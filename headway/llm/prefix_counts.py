@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.batches import annotate, lasting, text_offsets
-from headway.llm.tokens import PieceValues, tokenizer_file
+from headway.llm.tokens import PieceValues, byte_characters, tokenizer_file
 from headway.sources.tables import table_path
 
 # The split pattern of the byte-level tokenizers.
@@ -35,13 +35,6 @@ LONG_PIECE = 400
 PAIR_BITS = 20
 
 
-def byte_characters() -> dict[str, int]:
-    """The characters that stand for bytes in the vocabulary: printable ones for themselves, the rest from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(others)}
-
-
 class SuffixTokens:
     """For each byte of a text, the longest token that ends there, and for each token the next longest at its end.
 
