packing: encode byte-level tokens of a batch's distinct words in one go

Symptom: packing documents into sequences took 478 CPU seconds per GB of text, 460 of them in Python (0.51 GB of documents).
Evidence: stage 80, which counts tokens, took 245 of about 250 task seconds; in a profile most of that was one library call for each new word and the dictionaries of remembered words.
Fix: byte-level tokenizers now take the way that those with word ends do: tiktoken encodes all distinct words of a batch together, with the same split pattern, vocabulary and ids; odd pieces still go to the tokenizers library.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 584 -> 349 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 86 -> 86 MB; at 6 GB of input CPU 4196 -> 1646 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 97 -> 43 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 284 -> 209 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -4,8 +4,8 @@ No pattern of these tokenizers reaches from a character that is not white space
 space after it. So a text falls into pieces before each such space whose ids, joined,
 are the ids of the text. Words repeat, so each distinct piece of a batch is encoded once.
 
-Tokenizers of word ends in lower case (``WORD_FORM``) are encoded by tiktoken, which gives the same ids in a
-fraction of the time. For others the library encodes the pieces, except those that it has seen lately.
+For tokenizers of word ends in lower case and for byte-level ones (``FORMS``), tiktoken encodes the pieces, which gives the
+same ids in a fraction of the time. For others the library encodes the pieces, except those that it has seen lately.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from headway.llm.batches import lasting
+from headway.llm.byte_bpe import PATTERN
 
 # White space before a space: a text with it is encoded as one piece.
 RUN_OF_SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
@@ -46,7 +47,15 @@ WORD_FORM = {
          "behavior": "Removed", "invert": True},
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
 }
-# The words of that form, for Arrow, whose \s is white space in ASCII only.
+# What it says if it keeps texts as they are.
+BYTE_FORM = {
+    "truncation": None,
+    "normalizer": None,
+    "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True},
+}
+# The forms by the mark that ends a word.
+FORMS = {"</w>": WORD_FORM, "": BYTE_FORM}
+# The words of the first form, for Arrow, whose \s is white space in ASCII only.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\x00\s\x0b\x{85}\p{Z}\p{L}\p{N}]+"
 
 
@@ -150,32 +159,38 @@ class PieceEncoder(PieceValues):
 class RankEncoder(PieceEncoder):
     """As ``PieceEncoder``, for definitions of a known form: tiktoken encodes all distinct pieces of a batch in one go.
 
-    Its pieces end in a space for the mark that ends a word, as words hold none.
+    Where words end in a mark, a space stands for it, as words hold none.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         loaded = json.loads(definition)
-        byte_of, end = byte_characters(), loaded["model"]["end_of_word_suffix"]
+        byte_of, end = byte_characters(), loaded["model"]["end_of_word_suffix"] or ""
         ranks = {}
         for token, rank in loaded["model"]["vocab"].items():
             word = token.removesuffix(end) or token
             ranks[bytes(byte_of[c] for c in word) + b" " * (word != token)] = rank
         self.separator = self.tokenizer.get_vocab_size()
-        self.ranks = tiktoken.Encoding("pieces", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={SEPARATOR: self.separator})
+        self.marks_ends = bool(end)
+        self.ranks = tiktoken.Encoding("pieces", pat_str=r"\S+ " if end else PATTERN, mergeable_ranks=ranks,
+                                       special_tokens={SEPARATOR: self.separator})
         # What may come out otherwise than from the library.
-        self.odd = "|".join([r"\x00", UNKNOWN, *(re.escape(token["content"]) for token in loaded["added_tokens"])])
+        self.odd = "|".join([r"\x00", *[UNKNOWN] * self.marks_ends, *(re.escape(token["content"]) for token in loaded["added_tokens"])])
 
     @staticmethod
     def takes(loaded: dict[str, Any]) -> bool:
-        """Whether a definition has the form, and ids in the order of merges, by which tiktoken merges."""
-        model = loaded["model"]
+        """Whether a definition has a known form, and ids in the order of merges, by which tiktoken merges."""
+        model, unusual = loaded["model"], ("dropout", "ignore_merges", "continuing_subword_prefix")
+        form = FORMS.get(model.get("end_of_word_suffix") or "")
+        if not form or any(loaded.get(key) != value for key, value in form.items()) or any(map(model.get, unusual)):
+            return False
         made = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model.get("merges", [])]
-        return (all(loaded.get(key) == value for key, value in WORD_FORM.items()) and model.get("end_of_word_suffix") == "</w>"
-                and not (model.get("dropout") or model.get("ignore_merges")) and made == sorted(set(made)))
+        return bool(made) and made == sorted(set(made))
 
     def prepare(self, text: str) -> str:
-        """The text in lower case with a space after each word."""
+        """The text as it is, or in lower case with a space after each word if words end in a mark."""
+        if not self.marks_ends:
+            return text
         # In lower case, Python writes a sigma that ends a word in another way than the library.
         lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return pc.replace_substring_regex(pa.array([lower]), WORD, r"\0 ")[0].as_py()

@@ -12,7 +12,7 @@ from headway.llm.tokens import piece_encoder, tokenizer_file
 PARTS = ["a", "B", "the", "It's", "'S", "'ll", "7", "42", "é", "é", "́", "İ", "ΣΑΣ", "ß", "Ǆ", "한", "하", "中文", "½", "Ⅷ", "_", "...",
          "?!", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "　", "​", "\0", "👍🏽", "Ᲊ", "</w>", "<|endoftext|>",
          "<|EndOfText|>"]
-NAMES = ["word_bpe_49k.json"]
+NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 
 def texts():
