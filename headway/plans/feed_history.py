impute_trip_ids: shuffle vehicle reports once, with the needed columns only

Symptom: finding likely trips wrote and read 136 MB of shuffle data each for 0.04 GB of input, more than three times what it reads.
Evidence: reports were dealt out by all 12 columns to drop repeated ones (85 MB) and then again by vehicle and day (51 MB), though seven columns are used.
Fix: reports are now dealt out by vehicle and day first, with seven columns and the instant that groups reports without a vehicle, and repeated ones are dropped where they then lie; nothing is broadcast, and imputed reports that equal a named one are left out in the same sort.
Effect: at 1 GB of input CPU 940 -> 789 s, shuffle 1.87 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 604 -> 185 MB; at 6 GB of input CPU 4140 -> 3247 s, shuffle 11.34 -> 3.11 GB, spill 3.39 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 80 -> 66 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 903 -> 803 s, shuffle 1.87 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 604 -> 185 MB.

@@ -13,6 +13,8 @@ from headway.session import spread
 from headway.sources.tables import read_table
 
 ELEVATOR = ["line", "station", "elevator"]
+REPORT = ["b64_url", "service_date", "vehicle_id", "vehicle_ts", "latitude", "longitude", "trip_id"]
+VEHICLE_DAY = ["b64_url", "service_date", "vehicle_id", "unknown_at"]
 
 
 def outages(envelopes: DataFrame) -> DataFrame:
@@ -74,31 +76,44 @@ def realtime_feed_latency(spark: SparkSession, root: str) -> DataFrame:
     return feed_latency(vehicle_positions_view(read_table(spark, root, "vehicle_positions")))
 
 
+def by_vehicle(pings: DataFrame) -> DataFrame:
+    """What likely trips are found from, with all reports of a vehicle's day in one part.
+
+    Reports without a vehicle are grouped by instant, ``unknown_at``, as all of a day would be too many.
+    """
+    unknown_at = F.when(F.col("vehicle_id").isNull(), F.col("vehicle_ts")).alias("unknown_at")
+    return spread(pings.select(*REPORT, unknown_at), *VEHICLE_DAY)
+
+
 def with_likely_trips(pings: DataFrame) -> DataFrame:
     """Reports without a trip take the one that their vehicle named last before and first after, if both agree.
 
     An instant with reports of several trips decides nothing. ``imputed`` marks rows whose trip no report named.
-    Reports without a vehicle take no trip; they are grouped by instant, as all of a day would be too many.
+    Reports without a vehicle take no trip. Distinct pings arranged ``by_vehicle`` are not shuffled again.
     """
-    found = ["b64_url", "service_date", "vehicle_id", "vehicle_ts", "latitude", "longitude", "trip_id"]
-    vehicle = ["b64_url", "service_date", "vehicle_id", "unknown_at"]
-    at_once = Window.partitionBy(*vehicle, "vehicle_ts")
-    named = F.when(F.col("vehicle_id").isNotNull() & F.max("trip_id").over(at_once).isNotNull(),
-                   F.struct(F.min("trip_id").over(at_once).alias("low"), F.max("trip_id").over(at_once).alias("high")))
+    if "unknown_at" not in pings.columns:
+        pings = by_vehicle(pings).distinct()
+    instant = Window.partitionBy(*VEHICLE_DAY, "vehicle_ts").orderBy("latitude", "longitude")
+    at_once = instant.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    at_place = instant.rangeBetween(Window.currentRow, Window.currentRow)
+    low, high = F.min("trip_id").over(at_once), F.max("trip_id").over(at_once)
+    # Null if no report of the instant names a trip; a struct with null if they name several.
+    named = F.when(F.col("vehicle_id").isNotNull() & high.isNotNull(), F.struct(F.when(low == high, high).alias("trip_id")))
 
     def nearest(order: Column) -> Column:
-        upto = Window.partitionBy(*vehicle).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last("named", ignorenulls=True).over(upto)
+        upto = Window.partitionBy(*VEHICLE_DAY).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("named", ignorenulls=True).over(upto)["trip_id"]
 
-    before, after = F.col("before"), F.col("after")
-    agreed = F.when((before["low"] == before["high"]) & (before == after), before["low"])
-    grouped = spread(pings.select(*found, F.when(F.col("vehicle_id").isNull(), F.col("vehicle_ts")).alias("unknown_at")), *vehicle)
-    likely = (
-        grouped.withColumn("named", named).withColumns({"before": nearest(F.col("vehicle_ts").asc()), "after": nearest(F.col("vehicle_ts").desc())})
-        .select(*found[:-1], "unknown_at", F.coalesce("trip_id", agreed).alias("trip_id"), (F.col("trip_id").isNull() & agreed.isNotNull()).alias("imputed")))
-    return likely.groupBy(*found, "unknown_at").agg(F.coalesce(F.bool_and("imputed"), F.lit(False)).alias("imputed")).drop("unknown_at")
+    agreed = F.when(F.col("before") == F.col("after"), F.col("before"))
+    imputed = F.col("trip_id").isNull() & agreed.isNotNull()
+    # A report that takes the trip which another one of the same instant and place names is the same report.
+    return (
+        pings.withColumns({"named": named, "named_here": F.max("trip_id").over(at_place).isNotNull()})
+        .withColumns({"before": nearest(F.col("vehicle_ts").asc()), "after": nearest(F.col("vehicle_ts").desc())})
+        .where(~(imputed & F.col("named_here")))
+        .select(*REPORT[:-1], F.coalesce("trip_id", agreed).alias("trip_id"), imputed.alias("imputed")))
 
 
 def impute_trip_ids(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated vehicle reports, with the trips that their vehicles were most likely running."""
-    return with_likely_trips(dedup_pings(vehicle_positions_view(read_table(spark, root, "vehicle_positions"))))
+    return with_likely_trips(dedup_pings(vehicle_positions_view(read_table(spark, root, "vehicle_positions")), arrange=by_vehicle))

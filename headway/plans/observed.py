@@ -20,7 +20,7 @@ fan-out:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,11 +59,17 @@ def dated_pings(pings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     )
 
 
-def dedup_pings(pings: DataFrame, tz: str = DEFAULT_TZ, dts: Sequence | None = None) -> DataFrame:
-    """Distinct pings (header time and line ignored) with their local service date."""
+def dedup_pings(pings: DataFrame, tz: str = DEFAULT_TZ, dts: Sequence | None = None,
+                arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Distinct pings (header time and line ignored) with their local service date.
+
+    ``arrange`` may choose columns and how pings are partitioned, before equal ones are removed. Partitioned by some
+    of their columns, they aren't shuffled again for that, nor for a later step that groups by those columns.
+    """
     if dts is not None:
         pings = pings.filter(F.col("dt").isin(list(dts)))
-    return dated_pings(pings, tz).distinct()
+    dated = dated_pings(pings, tz)
+    return (arrange(dated) if arrange else dated).distinct()
 
 
 def vehicle_positions_dedup(spark: SparkSession, root: str, dts: Sequence | None = None) -> DataFrame:

@@ -84,3 +84,21 @@ def test_likely_trips_of_whole_table(spark, odd_root):
 
 def test_likely_trips_are_found_in_as_many_parts_as_the_session_shuffles_into(spark, small_root):
     assert feed_history.impute_trip_ids(spark, small_root).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_reports_are_shuffled_once(spark, small_root):
+    plan = feed_history.impute_trip_ids(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_repeated_reports_and_missing_places_change_no_trips(spark):
+    def report(vehicle, n, trip, lat):
+        return ("f", START.date(), vehicle, minute(n), lat, None, trip)
+
+    # Some report the same place as another one of that minute, with a trip and without.
+    rows = [report(v, n, trip, lat) for v in ("v", None) for n, trip in ((0, "a"), (1, None), (2, None), (2, "a"), (3, "b")) for lat in (None, 0.0)]
+    pings = spark.createDataFrame([*rows, report("v", 2, None, -0.0), report("v", 2, None, 7.0), *rows], (
+        "b64_url string, service_date date, vehicle_id string, vehicle_ts timestamp, latitude double, longitude double, trip_id string"))
+    found = [tuple(r) for r in feed_history.with_likely_trips(pings).collect()]
+    assert len(found) == len(set(found)) and set(found) == likely_trips(pings.collect())
+    assert sum(imputed for *_, imputed in found) == 3
